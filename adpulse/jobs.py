@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.plans import audience as A
+from adpulse.plans import breakdowns as B
+from adpulse.plans import budget as G
+from adpulse.plans import quality as Q
 from adpulse.plans import reports as R
 from adpulse.session import configure
 from adpulse.sources.tables import AdTables, load_tables
@@ -57,3 +61,172 @@ def campaign_budget_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_click_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.user_click_totals(tables(spark, tables_dir))
+
+
+
+def windowed_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.windowed_impressions(tables(spark, tables_dir))
+
+
+def impression_click_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.pairs(tables(spark, tables_dir))
+
+
+def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.attributed_clicks(tables(spark, tables_dir))
+
+
+def enriched_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.enriched_clicks(tables(spark, tables_dir))
+
+
+def campaign_ctr_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.campaign_ctr_by_device(tables(spark, tables_dir))
+
+
+def campaign_daily_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.campaign_daily_performance(tables(spark, tables_dir))
+
+
+def advertiser_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.advertiser_daily_spend(tables(spark, tables_dir))
+
+
+def advertiser_cost_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.advertiser_cost_efficiency(tables(spark, tables_dir))
+
+
+def device_cost_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.device_cost_efficiency(tables(spark, tables_dir))
+
+
+def location_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.location_ctr(tables(spark, tables_dir))
+
+
+def location_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.location_revenue_share(tables(spark, tables_dir))
+
+
+def advertiser_share_of_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.advertiser_share_of_spend(tables(spark, tables_dir))
+
+
+def campaign_location_click_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.campaign_location_click_revenue(tables(spark, tables_dir))
+
+
+def hourly_device_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.hourly_device_ctr(tables(spark, tables_dir))
+
+
+def advertiser_campaign_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.advertiser_campaign_rollup(tables(spark, tables_dir))
+
+
+def top_campaign_per_advertiser(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.top_campaign_per_advertiser(tables(spark, tables_dir))
+
+
+def campaign_ctr_period_over_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.campaign_ctr_period_over_period(tables(spark, tables_dir))
+
+
+def campaign_rolling_7day_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.campaign_rolling_7day_ctr(tables(spark, tables_dir))
+
+
+def campaign_window_rule_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.campaign_window_rule_gap(tables(spark, tables_dir))
+
+
+def monthly_campaign_cost_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.monthly_campaign_cost_efficiency(tables(spark, tables_dir))
+
+
+def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.orphan_clicks(tables(spark, tables_dir))
+
+
+def clicks_before_impression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.clicks_before_impression(tables(spark, tables_dir))
+
+
+def repeat_click_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.repeat_click_impressions(tables(spark, tables_dir))
+
+
+def duplicate_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_event_rows(tables(spark, tables_dir))
+
+
+def inactive_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.inactive_campaigns(tables(spark, tables_dir))
+
+
+def device_domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.device_domain_violations(tables(spark, tables_dir).impressions)
+
+
+def referential_integrity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.referential_integrity_counts(tables(spark, tables_dir))
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.table_profile(tables(spark, tables_dir))
+
+
+def advertiser_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.advertiser_name_variants(tables(spark, tables_dir))
+
+
+def add_device_type_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.with_device_default(tables(spark, tables_dir))
+
+
+def campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.campaign_reach(tables(spark, tables_dir))
+
+
+def campaign_frequency_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.campaign_frequency_distribution(tables(spark, tables_dir))
+
+
+def approx_campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_campaign_reach(tables(spark, tables_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_daily_active_users(tables(spark, tables_dir))
+
+
+def approx_top_users_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_top_users_by_clicks(tables(spark, tables_dir))
+
+
+def campaign_ctr_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.campaign_ctr_deduplicated(tables(spark, tables_dir))
+
+
+def user_ad_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.user_ad_sessions(tables(spark, tables_dir))
+
+
+def budget_pacing_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.budget_pacing_daily(tables(spark, tables_dir)).drop("budget")
+
+
+def budget_threshold_crossing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.budget_threshold_crossing_day(tables(spark, tables_dir))
+
+
+def campaign_spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.campaign_spend_reconciliation(tables(spark, tables_dir))
+
+
+def click_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.click_delay_stats(tables(spark, tables_dir))
+
+
+def approx_cpc_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.approx_cpc_quantiles(tables(spark, tables_dir))

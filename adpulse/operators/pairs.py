@@ -15,7 +15,9 @@ aggregation, which keeps hot campaigns or users from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.window import ReportWindow
@@ -23,34 +25,58 @@ from adpulse.functions.window import ReportWindow
 PAIR_SUMS = ("impressions", "clicks", "impression_cost", "click_amount")
 
 
-def windowed_click_stats(clicks: DataFrame, window: ReportWindow) -> DataFrame:
+def windowed_click_stats(
+    clicks: DataFrame, window: ReportWindow | None, bucket: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Per impression id: ``n_clicks`` and ``click_amount`` of its clicks in the window.
 
-    Replayed click rows count each time; the amount is NULL when every
-    amount is NULL.
+    Replayed click rows count each time; the amount is NULL when every amount
+    is NULL. ``window=None`` keeps clicks of any time. With ``bucket``, clicks
+    are also kept apart by ``bucket(click_time)`` in a ``bucket`` column.
     """
-    return (
-        clicks.filter(window.contains("click_time"))
-        .groupBy("impression_id")
-        .agg(F.count(F.lit(1)).alias("n_clicks"), F.sum("cpc_amount").alias("click_amount"))
+    rows = clicks if window is None else clicks.filter(window.contains("click_time"))
+    keys = ["impression_id"]
+    if bucket is not None:
+        rows = rows.withColumn("bucket", bucket(F.col("click_time")))
+        keys.append("bucket")
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_clicks"), F.sum("cpc_amount").alias("click_amount")
     )
 
 
-def pair_rows(impressions: DataFrame, clicks: DataFrame, window: ReportWindow, keep: tuple[str, ...] = ()) -> DataFrame:
+def pair_rows(
+    impressions: DataFrame,
+    clicks: DataFrame,
+    window: ReportWindow,
+    keep: tuple[str, ...] = (),
+    derive: dict[str, Column] | None = None,
+    bucket: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """One row per impression row in the window, carrying what its pairs add up to.
 
-    Columns: ``campaign_id``, the extra ``keep`` columns, and per row
-    ``impressions`` (pairs formed), ``clicks`` (pairs with a click),
-    ``impression_cost`` (cost times pairs) and ``click_amount``.
+    Columns: ``campaign_id``, the ``keep`` columns, the ``derive`` expressions
+    (computed on the impression row), and per row ``impressions`` (pairs
+    formed), ``clicks`` (pairs with a click), ``impression_cost`` (cost times
+    pairs) and ``click_amount``. With ``bucket``, a click pairs only with an
+    impression whose time falls in the same bucket, exposed as ``bucket``.
     """
-    cols = ["impression_id", "campaign_id", "impression_cost", *[c for c in keep if c != "campaign_id"]]
-    imps = impressions.filter(window.contains("impression_time")).select(*dict.fromkeys(cols))
-    stats = windowed_click_stats(clicks, window)
+    derive = dict(derive or {})
+    extra = [c for c in keep if c not in ("campaign_id", "impression_id", "impression_cost")]
+    imps = impressions.filter(window.contains("impression_time"))
+    keys = ["impression_id"]
+    if bucket is not None:
+        derive["bucket"] = bucket(F.col("impression_time"))
+        keys.append("bucket")
+    imps = imps.select(
+        "impression_id", "campaign_id", "impression_cost", *extra, *[e.alias(n) for n, e in derive.items()]
+    )
+    stats = windowed_click_stats(clicks, window, bucket)
     n = F.coalesce(F.col("n_clicks"), F.lit(0))
     pairs = F.greatest(n, F.lit(1))
-    return imps.join(stats, "impression_id", "left").select(
+    return imps.join(stats, keys, "left").select(
         "campaign_id",
-        *[c for c in keep if c != "campaign_id"],
+        *extra,
+        *derive,
         pairs.alias("impressions"),
         n.alias("clicks"),
         (F.col("impression_cost") * pairs).alias("impression_cost"),
@@ -73,7 +99,9 @@ def campaign_pair_totals(impressions: DataFrame, clicks: DataFrame, window: Repo
     return sum_pairs(pair_rows(impressions, clicks, window), "campaign_id")
 
 
-def click_matches(clicks: DataFrame, impressions: DataFrame, window: ReportWindow, keep: tuple[str, ...] = ("user_id",)) -> DataFrame:
+def click_matches(
+    clicks: DataFrame, impressions: DataFrame, window: ReportWindow | None, keep: tuple[str, ...] = ("user_id",)
+) -> DataFrame:
     """Windowed clicks matched to impression rows of any time, one row per impression row.
 
     ``clicks`` is the number of matches the impression row forms (its windowed
