@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -73,6 +73,11 @@ class ReportWindow:
     def end_date(self) -> str:
         return self.end.strftime("%Y-%m-%d")
 
+    def dates(self) -> tuple[date, date]:
+        """First and last UTC calendar dates the window touches."""
+        last = self.end - timedelta(microseconds=1)
+        return self.start.date(), max(last, self.start).date()
+
     def start_literal(self) -> Column:
         return ts_literal(self.start)
 
@@ -86,3 +91,22 @@ DEFAULT_WINDOW = ReportWindow.of("2024-10-01", "2024-10-31")
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp (the session zone is UTC)."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+
+
+# Date partition column of each event time column in the layout tables.
+DATE_COLUMNS = {"impression_time": "impression_date", "click_time": "click_date"}
+
+
+def in_window(df: DataFrame, ts: str, window: ReportWindow) -> DataFrame:
+    """Rows of ``df`` with ``ts`` inside the window.
+
+    When ``df`` carries the date partition column of ``ts`` (a layout table),
+    a predicate on that column is added as well, which lets the scan skip the
+    folders of days outside the window; the timestamp test still decides.
+    """
+    cond = window.contains(ts)
+    day = DATE_COLUMNS.get(ts)
+    if day in df.columns:
+        first, last = window.dates()
+        cond = cond & (F.col(day) >= F.lit(first)) & (F.col(day) <= F.lit(last))
+    return df.filter(cond)

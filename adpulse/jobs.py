@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.plans import audience as A
 from adpulse.plans import breakdowns as B
 from adpulse.plans import budget as G
+from adpulse.plans import layouts as L
 from adpulse.plans import quality as Q
 from adpulse.plans import reports as R
 from adpulse.session import configure
@@ -230,3 +231,50 @@ def click_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_cpc_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.approx_cpc_quantiles(tables(spark, tables_dir))
+
+
+def _layout(spark: SparkSession, tables_dir: str, table: str, build):
+    from adpulse.session import job_dir
+
+    t = tables(spark, tables_dir)
+    return build(t.by_name()[table], job_dir(spark, f"layouts/{table}"))
+
+
+def layout_impressions_time_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _layout(spark, tables_dir, "impressions", L.layout_impressions_time_campaign)
+
+
+def layout_clicks_time_impression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _layout(spark, tables_dir, "ad_clicks", L.layout_clicks_time_impression)
+
+
+def layout_campaigns_advertiser(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _layout(spark, tables_dir, "campaigns", L.layout_campaigns_advertiser)
+
+
+def layout_users_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _layout(spark, tables_dir, "users", L.layout_users_location)
+
+
+def layout_locations_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _layout(spark, tables_dir, "locations", L.layout_locations_name)
+
+
+def layout_impressions_device_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _layout(spark, tables_dir, "impressions", L.layout_impressions_device_time).drop("device_folder")
+
+
+def layout_impressions_campaign_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adpulse.session import job_dir
+
+    t = tables(spark, tables_dir)
+    return L.layout_impressions_campaign_user(
+        t.impressions, "impressions_by_campaign_user", job_dir(spark, "layouts/impressions_by_campaign_user")
+    )
+
+
+def build_table_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adpulse.session import job_dir
+
+    summary, _ = L.build_table_layouts(tables(spark, tables_dir), job_dir(spark, "layouts/all"))
+    return summary

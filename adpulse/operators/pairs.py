@@ -20,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.window import ReportWindow
+from adpulse.functions.window import ReportWindow, in_window
+from adpulse.sources.tables import schema_of
 
 PAIR_SUMS = ("impressions", "clicks", "impression_cost", "click_amount")
 
@@ -34,7 +35,7 @@ def windowed_click_stats(
     is NULL. ``window=None`` keeps clicks of any time. With ``bucket``, clicks
     are also kept apart by ``bucket(click_time)`` in a ``bucket`` column.
     """
-    rows = clicks if window is None else clicks.filter(window.contains("click_time"))
+    rows = clicks if window is None else in_window(clicks, "click_time", window)
     keys = ["impression_id"]
     if bucket is not None:
         rows = rows.withColumn("bucket", bucket(F.col("click_time")))
@@ -62,7 +63,7 @@ def pair_rows(
     """
     derive = dict(derive or {})
     extra = [c for c in keep if c not in ("campaign_id", "impression_id", "impression_cost")]
-    imps = impressions.filter(window.contains("impression_time"))
+    imps = in_window(impressions, "impression_time", window)
     keys = ["impression_id"]
     if bucket is not None:
         derive["bucket"] = bucket(F.col("impression_time"))
@@ -126,16 +127,16 @@ def sum_matches(rows: DataFrame, *keys: str) -> DataFrame:
 def impression_click_pairs(impressions: DataFrame, clicks: DataFrame, window: ReportWindow) -> DataFrame:
     """The pairs themselves, row by row: each windowed impression row with each of
     its windowed clicks, or alone with NULL click columns."""
-    imps = impressions.filter(window.contains("impression_time"))
-    clk = clicks.filter(window.contains("click_time")).select("impression_id", "click_id", "click_time", "cpc_amount")
+    imps = in_window(impressions, "impression_time", window)
+    clk = in_window(clicks, "click_time", window).select("impression_id", "click_id", "click_time", "cpc_amount")
     return imps.join(clk, "impression_id", "left").select(
-        *impressions.columns, "click_id", "click_time", "cpc_amount"
+        *schema_of("impressions").fieldNames(), "click_id", "click_time", "cpc_amount"
     )
 
 
 def click_attribution(clicks: DataFrame, impressions: DataFrame, window: ReportWindow) -> DataFrame:
     """Each windowed click row with each impression row of its id, of any time."""
-    clk = clicks.filter(window.contains("click_time"))
+    clk = in_window(clicks, "click_time", window)
     imps = impressions.select("impression_id", "campaign_id", "user_id", "impression_time")
     return clk.join(imps, "impression_id").select(
         "click_id", "impression_id", "click_time", "cpc_amount", "campaign_id", "user_id", "impression_time"

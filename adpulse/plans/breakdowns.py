@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions import metrics as M
-from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, utc_date
+from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, in_window, utc_date
 from adpulse.operators.pairs import (
     click_attribution,
     click_matches,
@@ -24,7 +24,7 @@ from adpulse.operators.pairs import (
     sum_pairs,
 )
 from adpulse.plans.reports import cost_columns, device_pair_rows, located_user_matches
-from adpulse.sources.tables import AdTables
+from adpulse.sources.tables import AdTables, declared
 
 
 def _counts() -> list[Column]:
@@ -41,7 +41,7 @@ def _known(t: AdTables, totals: DataFrame) -> DataFrame:
 
 def windowed_impressions(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Every impressions row inside the window, unchanged."""
-    return t.impressions.filter(window.contains("impression_time"))
+    return declared(in_window(t.impressions, "impression_time", window), "impressions")
 
 
 def pairs(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:

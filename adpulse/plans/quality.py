@@ -11,15 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.device import add_default_column, stored_in_domain
-from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow
-from adpulse.sources.tables import AdTables
+from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, in_window
+from adpulse.sources.tables import AdTables, declared
 
 
 def orphan_clicks(t: AdTables) -> DataFrame:
     """Every click row whose impression id names no impression."""
-    return t.clicks.join(t.impressions.select("impression_id"), "impression_id", "left_anti").select(
-        *t.clicks.columns
-    )
+    clicks = declared(t.clicks, "ad_clicks")
+    return clicks.join(t.impressions.select("impression_id"), "impression_id", "left_anti")
 
 
 def micros(ts: Column | str) -> Column:
@@ -76,14 +75,14 @@ def _duplicates(df: DataFrame, table: str, id_col: str) -> DataFrame:
 
 def duplicate_event_rows(t: AdTables) -> DataFrame:
     """Impression and click ids held by more than one row, with copy counts."""
-    return _duplicates(t.impressions, "impressions", "impression_id").unionByName(
-        _duplicates(t.clicks, "ad_clicks", "click_id")
+    return _duplicates(declared(t.impressions, "impressions"), "impressions", "impression_id").unionByName(
+        _duplicates(declared(t.clicks, "ad_clicks"), "ad_clicks", "click_id")
     )
 
 
 def inactive_campaigns(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Campaigns with no impression in the window, with their last impression ever."""
-    served = t.impressions.filter(window.contains("impression_time")).select("campaign_id")
+    served = in_window(t.impressions, "impression_time", window).select("campaign_id")
     last = t.impressions.groupBy("campaign_id").agg(F.max("impression_time").alias("last_impression_time"))
     return (
         t.campaigns.select("campaign_id", "campaign_name", "advertiser_id")
@@ -113,7 +112,7 @@ def enforce_device_domain(impressions: DataFrame, quarantine_path: str) -> int:
 
 def with_device_default(t: AdTables) -> DataFrame:
     """Every impression with NULL (or absent) device types set to the default."""
-    return add_default_column(t.impressions)
+    return add_default_column(declared(t.impressions, "impressions"))
 
 
 # (child table, child column, parent table, parent key)
@@ -157,6 +156,7 @@ def table_profile(t: AdTables) -> DataFrame:
     """Row, NULL and exact distinct counts of every column of the six tables."""
     parts = []
     for name, df in t.by_name().items():
+        df = declared(df, name)
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in df.columns:
             aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"))

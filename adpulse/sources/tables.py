@@ -30,6 +30,9 @@ TABLE_NAMES = tuple(SCHEMAS)
 # Columns a table may lack; the reports that need them fail on their own.
 OPTIONAL_COLUMNS = {"impressions": ("device_type",)}
 
+# Date partition columns that layout tables add; kept so scans can prune.
+LAYOUT_COLUMNS = {"impressions": ("impression_date",), "ad_clicks": ("click_date",)}
+
 
 def schema_of(name: str) -> StructType:
     return _parse_datatype_string(SCHEMAS[name])
@@ -61,9 +64,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
                 continue
             raise ValueError(f"table {name} has no column {field.name}")
         cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+    cols += [F.col(c).cast("date").alias(c) for c in LAYOUT_COLUMNS.get(name, ()) if c in present]
     return df.select(*cols)
 
 
+def declared(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a table only, without layout columns."""
+    return df.select(*[c for c in schema_of(name).fieldNames() if c in df.columns])
+
+
 def scan_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
     """Read one ad table stored under ``location`` and apply its declared types."""
     return conform(spark.read.format(fmt).load(table_path(location, name)), name)
