@@ -16,6 +16,7 @@ from adpulse.plans import budget as G
 from adpulse.plans import layouts as L
 from adpulse.plans import quality as Q
 from adpulse.plans import reports as R
+from adpulse.plans import suite as S
 from adpulse.session import configure
 from adpulse.sources.tables import AdTables, load_tables
 
@@ -278,3 +279,31 @@ def build_table_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     summary, _ = L.build_table_layouts(tables(spark, tables_dir), job_dir(spark, "layouts/all"))
     return summary
+
+
+def export_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adpulse.session import job_dir
+
+    return S.export_report_suite(tables(spark, tables_dir), job_dir(spark, "reports"))
+
+
+def write_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adpulse.session import job_dir
+
+    return S.write_report_json(tables(spark, tables_dir), job_dir(spark, "reports"))
+
+
+def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the campaign cost-efficiency report as CSV and return its rows."""
+    import os
+
+    from adpulse.session import job_dir
+    from adpulse.sinks.csv import sink_csv
+
+    report = R.campaign_cost_efficiency(tables(spark, tables_dir))
+    sink_csv(report, os.path.join(job_dir(spark, "reports"), "q3_campaign_cost_efficiency.csv"))
+    return report
+
+
+def run_report_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.run_report_script(tables(spark, tables_dir))
