@@ -18,6 +18,7 @@ from adpulse.plans import quality as Q
 from adpulse.plans import reports as R
 from adpulse.plans import suite as S
 from adpulse.session import configure
+from adpulse.streaming import jobs as ST
 from adpulse.sources.tables import AdTables, load_tables
 
 
@@ -307,3 +308,47 @@ def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_report_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.run_report_script(tables(spark, tables_dir))
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    import os
+
+    from adpulse.session import job_dir
+
+    base = job_dir(spark, f"streams/{name}")
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def stream_campaign_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    out, ck = _stream_dirs(spark, "campaign_totals")
+    imp = ST.read_stream(spark, "impressions", tables_dir)
+    clk = ST.read_stream(spark, "ad_clicks", tables_dir)
+    ST.start_campaign_totals(imp, clk, out, ck).awaitTermination()
+    return ST.campaign_totals(spark, out)
+
+
+def stream_hourly_campaign_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    out, ck = _stream_dirs(spark, "hourly_campaign_impressions")
+    ST.start_hourly_campaign_impressions(ST.read_stream(spark, "impressions", tables_dir), out, ck).awaitTermination()
+    return ST.hourly_campaign_impressions(spark, out)
+
+
+def stream_click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    out, ck = _stream_dirs(spark, "click_attribution")
+    imp = ST.read_stream(spark, "impressions", tables_dir)
+    clk = ST.read_stream(spark, "ad_clicks", tables_dir)
+    ST.start_click_attribution(clk, imp, out, ck).awaitTermination()
+    return ST.attributed_clicks(spark, out)
+
+
+def stream_budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    out, ck = _stream_dirs(spark, "budget_alerts")
+    imp = ST.read_stream(spark, "impressions", tables_dir)
+    clk = ST.read_stream(spark, "ad_clicks", tables_dir)
+    campaigns = tables(spark, tables_dir).campaigns
+    ST.start_budget_alerts(imp, clk, campaigns, out, ck).awaitTermination()
+    return ST.budget_alerts(spark, out)
