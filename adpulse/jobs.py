@@ -9,6 +9,7 @@ them in a fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.plans import audience as A
 from adpulse.plans import breakdowns as B
@@ -19,7 +20,7 @@ from adpulse.plans import reports as R
 from adpulse.plans import suite as S
 from adpulse.session import configure
 from adpulse.streaming import jobs as ST
-from adpulse.sources.tables import AdTables, load_tables
+from adpulse.sources.tables import AdTables, load_tables, table_path
 
 
 def tables(spark: SparkSession, tables_dir: str) -> AdTables:
@@ -352,3 +353,40 @@ def stream_budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     campaigns = tables(spark, tables_dir).campaigns
     ST.start_budget_alerts(imp, clk, campaigns, out, ck).awaitTermination()
     return ST.budget_alerts(spark, out)
+
+
+def ingest_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adpulse.session import job_dir
+    from adpulse.sources.ingest import ingest_impressions as run
+
+    raw = spark.read.parquet(table_path(tables_dir, "impressions"))
+    return run(raw, job_dir(configure(spark), "ingest")).clean
+
+
+def ingest_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adpulse.session import job_dir
+    from adpulse.sources.ingest import ingest_ad_clicks as run
+
+    raw = spark.read.parquet(table_path(tables_dir, "ad_clicks"))
+    return run(raw, job_dir(configure(spark), "ingest")).clean
+
+
+def ingest_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adpulse.session import job_dir
+    from adpulse.sources.ingest import ingest_dimensions as run
+
+    return run(configure(spark), tables_dir, job_dir(spark, "ingest"))
+
+
+def daily_campaign_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the later half of the days first, then every day (reloading that half)."""
+    from adpulse.plans import upsert as U
+    from adpulse.session import job_dir
+
+    t = tables(spark, tables_dir)
+    path = job_dir(spark, "daily_campaign_totals")
+    days = [r.day for r in t.impressions.select(F.to_date("impression_time").alias("day")).distinct().collect()]
+    days.sort()
+    U.merge_days(t, path, days[len(days) // 2:])
+    U.merge_days(t, path, None)
+    return U.read_totals(spark, path)
