@@ -1,16 +1,22 @@
-"""Impression-click pairing, expressed as aggregates instead of a row fan-out.
+"""Impression-click pairing and click attribution.
 
 The reports count *pairs*: every impression row in the window joined to every
-click row of that impression in the window, or alone when it has none. An
-impression with ``n`` windowed clicks therefore forms ``max(n, 1)`` pairs, and
-its cost is counted once per pair.
-
-Instead of materializing pairs, clicks are first reduced to one row per
-impression id (count and amount of windowed clicks). That aggregate is hash
-partitioned on ``impression_id`` already, so the following join shuffles only
-the impression side, and its output has exactly one row per impression row.
-Every per-key total is then a weighted sum with partial (map-side)
-aggregation, which keeps hot campaigns or users from landing in one task.
+click row of that impression in the window, or alone when it has none, so an
+impression with ``n`` windowed clicks forms ``max(n, 1)`` pairs and its cost
+is counted once per pair. Reports four and five instead match windowed
+clicks to impression rows of any time.
+
+Both are plain equi-joins on ``impression_id`` followed by grouping:
+
+* ``impression_id`` carries no hot key (a replayed impression has a handful
+  of copies and a clicked one two or three clicks), so a shuffled join
+  spreads evenly however skewed campaigns or users are;
+* the windowed click side is small (clicks are about 2% of impressions, and
+  a window is a slice of them), so the optimizer broadcasts it when its
+  measured size is under the broadcast threshold and otherwise falls back
+  to a sort-merge join, re-planned at run time by adaptive execution;
+* every total is then a grouped sum with partial (map-side) aggregation, so
+  a campaign holding a tenth of all rows is pre-summed in every task.
 """
 
 from __future__ import annotations
@@ -53,35 +59,33 @@ def pair_rows(
     derive: dict[str, Column] | None = None,
     bucket: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """One row per impression row in the window, carrying what its pairs add up to.
+    """One row per pair, with columns ready to be summed.
 
     Columns: ``campaign_id``, the ``keep`` columns, the ``derive`` expressions
-    (computed on the impression row), and per row ``impressions`` (pairs
-    formed), ``clicks`` (pairs with a click), ``impression_cost`` (cost times
-    pairs) and ``click_amount``. With ``bucket``, a click pairs only with an
-    impression whose time falls in the same bucket, exposed as ``bucket``.
+    (computed on the impression row), ``impressions`` (1), ``clicks`` (1 when
+    the pair has a click), ``impression_cost`` and ``click_amount``. With
+    ``bucket``, a click pairs only with an impression whose time falls in the
+    same bucket, exposed as ``bucket``.
     """
     derive = dict(derive or {})
     extra = [c for c in keep if c not in ("campaign_id", "impression_id", "impression_cost")]
-    imps = in_window(impressions, "impression_time", window)
     keys = ["impression_id"]
+    clk = in_window(clicks, "click_time", window).select("impression_id", "click_id", "cpc_amount", "click_time")
     if bucket is not None:
         derive["bucket"] = bucket(F.col("impression_time"))
+        clk = clk.withColumn("bucket", bucket(F.col("click_time")))
         keys.append("bucket")
-    imps = imps.select(
+    imps = in_window(impressions, "impression_time", window).select(
         "impression_id", "campaign_id", "impression_cost", *extra, *[e.alias(n) for n, e in derive.items()]
     )
-    stats = windowed_click_stats(clicks, window, bucket)
-    n = F.coalesce(F.col("n_clicks"), F.lit(0))
-    pairs = F.greatest(n, F.lit(1))
-    return imps.join(stats, keys, "left").select(
+    return imps.join(clk.drop("click_time"), keys, "left").select(
         "campaign_id",
         *extra,
         *derive,
-        pairs.alias("impressions"),
-        n.alias("clicks"),
-        (F.col("impression_cost") * pairs).alias("impression_cost"),
-        F.col("click_amount"),
+        F.lit(1).cast("bigint").alias("impressions"),
+        F.col("click_id").isNotNull().cast("bigint").alias("clicks"),
+        F.col("impression_cost"),
+        F.col("cpc_amount").alias("click_amount"),
     )
 
 
@@ -103,17 +107,17 @@ def campaign_pair_totals(impressions: DataFrame, clicks: DataFrame, window: Repo
 def click_matches(
     clicks: DataFrame, impressions: DataFrame, window: ReportWindow | None, keep: tuple[str, ...] = ("user_id",)
 ) -> DataFrame:
-    """Windowed clicks matched to impression rows of any time, one row per impression row.
+    """One row per windowed click row and impression row of its id (any time).
 
-    ``clicks`` is the number of matches the impression row forms (its windowed
-    click rows) and ``click_amount`` their amount. Impressions with no
-    windowed click are dropped by the inner join; at scale the optimizer adds
-    a runtime filter built from the click side to the impression scan.
+    Columns: the impression's ``keep`` columns, ``clicks`` (1) and
+    ``click_amount``. Clicks matching no impression are dropped. The
+    windowed click side is the small one; broadcast, it lets the impression
+    scan stream through the join without a shuffle.
     """
-    stats = windowed_click_stats(clicks, window)
+    clk = clicks if window is None else in_window(clicks, "click_time", window)
     imps = impressions.select("impression_id", *keep)
-    return stats.join(imps, "impression_id").select(
-        *keep, F.col("n_clicks").alias("clicks"), F.col("click_amount")
+    return clk.select("impression_id", "cpc_amount").join(imps, "impression_id").select(
+        *keep, F.lit(1).cast("bigint").alias("clicks"), F.col("cpc_amount").alias("click_amount")
     )
 
 

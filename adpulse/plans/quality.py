@@ -18,7 +18,7 @@ from adpulse.sources.tables import AdTables, declared
 def orphan_clicks(t: AdTables) -> DataFrame:
     """Every click row whose impression id names no impression."""
     clicks = declared(t.clicks, "ad_clicks")
-    return clicks.join(t.impressions.select("impression_id"), "impression_id", "left_anti")
+    return clicks.join(t.impressions.select("impression_id"), "impression_id", "left_anti").select(*clicks.columns)
 
 
 def micros(ts: Column | str) -> Column:

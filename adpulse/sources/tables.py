@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,42 +78,56 @@ def scan_table(spark: SparkSession, name: str, location: str, fmt: str = "parque
     return conform(spark.read.format(fmt).load(table_path(location, name)), name)
 
 
-@dataclass(frozen=True)
 class AdTables:
-    """The six tables every report reads from."""
+    """The six tables every report reads from.
 
-    advertisers: DataFrame
-    campaigns: DataFrame
-    locations: DataFrame
-    users: DataFrame
-    impressions: DataFrame
-    clicks: DataFrame
+    Tables given as DataFrames are used as they are; the others are read on
+    first use through ``loader(name)``, so a report scans only what it needs.
+    """
+
+    def __init__(
+        self,
+        advertisers: DataFrame | None = None,
+        campaigns: DataFrame | None = None,
+        locations: DataFrame | None = None,
+        users: DataFrame | None = None,
+        impressions: DataFrame | None = None,
+        clicks: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        given = zip(TABLE_NAMES, (advertisers, campaigns, locations, users, impressions, clicks))
+        self._frames = {name: df for name, df in given if df is not None}
+        self._loader = loader
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"no table {name}")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    advertisers = property(lambda self: self.table("advertisers"))
+    campaigns = property(lambda self: self.table("campaigns"))
+    locations = property(lambda self: self.table("locations"))
+    users = property(lambda self: self.table("users"))
+    impressions = property(lambda self: self.table("impressions"))
+    clicks = property(lambda self: self.table("ad_clicks"))
 
     def with_(self, **tables: DataFrame) -> "AdTables":
-        return replace(self, **tables)
+        """A copy with some tables replaced (``clicks`` names ``ad_clicks``)."""
+        out = AdTables(loader=self._loader)
+        out._frames = dict(self._frames)
+        for key, df in tables.items():
+            out._frames["ad_clicks" if key == "clicks" else key] = df
+        return out
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "advertisers": self.advertisers,
-            "campaigns": self.campaigns,
-            "locations": self.locations,
-            "users": self.users,
-            "impressions": self.impressions,
-            "ad_clicks": self.clicks,
-        }
+        return {name: self.table(name) for name in TABLE_NAMES}
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> AdTables:
     """Read the six ad tables stored side by side under ``location``."""
-    read = {name: scan_table(spark, name, location, fmt) for name in TABLE_NAMES}
-    return AdTables(
-        advertisers=read["advertisers"],
-        campaigns=read["campaigns"],
-        locations=read["locations"],
-        users=read["users"],
-        impressions=read["impressions"],
-        clicks=read["ad_clicks"],
-    )
+    return AdTables(loader=lambda name: scan_table(spark, name, location, fmt))
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> AdTables:
