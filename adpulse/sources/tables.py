@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ OPTIONAL_COLUMNS = {"impressions": ("device_type",)}
 LAYOUT_COLUMNS = {"impressions": ("impression_date",), "ad_clicks": ("click_date",)}
 
 
+@lru_cache(maxsize=None)
 def schema_of(name: str) -> StructType:
     return _parse_datatype_string(SCHEMAS[name])
 
@@ -53,19 +55,31 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of a table with their declared types.
 
     A missing optional column stays missing; any other missing column fails.
-    Casts to an already matching type are removed by the optimizer, so the
-    scan keeps its column pruning and filter pushdown.
+    Only columns whose stored type differs are cast, and a table that already
+    matches is returned as it is, so the scan keeps its column pruning and
+    filter pushdown and the plan stays small.
     """
-    present = set(df.columns)
-    cols = []
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    wanted, exprs, changed = [], [], False
     for field in schema_of(name).fields:
-        if field.name not in present:
+        if field.name not in stored:
             if field.name in OPTIONAL_COLUMNS.get(name, ()):
+                changed = True
                 continue
             raise ValueError(f"table {name} has no column {field.name}")
-        cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    cols += [F.col(c).cast("date").alias(c) for c in LAYOUT_COLUMNS.get(name, ()) if c in present]
-    return df.select(*cols)
+        wanted.append(field.name)
+        if stored[field.name] == field.dataType:
+            exprs.append(field.name)
+        else:
+            exprs.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            changed = True
+    for c in LAYOUT_COLUMNS.get(name, ()):
+        if c in stored:
+            wanted.append(c)
+            exprs.append(c if str(stored[c]) == "DateType()" else F.col(c).cast("date").alias(c))
+    if not changed and wanted == list(stored):
+        return df
+    return df.select(*exprs)
 
 
 def declared(df: DataFrame, name: str) -> DataFrame:
