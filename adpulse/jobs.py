@@ -390,3 +390,11 @@ def daily_campaign_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     U.merge_days(t, path, days[len(days) // 2:])
     U.merge_days(t, path, None)
     return U.read_totals(spark, path)
+
+
+def click_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the click-probability model and score every distinct impression."""
+    from adpulse.plans import model as ML
+
+    t = tables(spark, tables_dir)
+    return ML.score_impressions(ML.fit_click_model(t).model, t)
