@@ -32,10 +32,23 @@ REPORT_NAMES = (
 )
 
 
+def campaign_totals(t: AdTables, window: ReportWindow) -> DataFrame:
+    """Pair totals per stored campaign id, shared by the reports of one run."""
+    return t.shared(("campaign_pairs", window), lambda: campaign_pair_totals(t.impressions, t.clicks, window))
+
+
+def user_totals(t: AdTables, window: ReportWindow) -> DataFrame:
+    """Windowed click matches per impression user id, shared by the reports of one run."""
+    return t.shared(
+        ("user_matches", window),
+        lambda: sum_matches(click_matches(t.clicks, t.impressions, window, keep=("user_id",)), "user_id"),
+    )
+
+
 def known_campaign_totals(t: AdTables, window: ReportWindow) -> DataFrame:
     """Pair totals of campaigns present in ``campaigns`` (unknown ids dropped)."""
     camp = t.campaigns.select("campaign_id", "campaign_name", "advertiser_id")
-    return campaign_pair_totals(t.impressions, t.clicks, window).join(camp, "campaign_id")
+    return campaign_totals(t, window).join(camp, "campaign_id")
 
 
 def campaign_ctr(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -97,7 +110,7 @@ def cost_columns(prefix_id: str = "campaign_id") -> list:
 
 def campaign_cost_efficiency(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Spend, CPC and CPM of every campaign, idle ones with zeros, by campaign id."""
-    tot = campaign_pair_totals(t.impressions, t.clicks, window)
+    tot = campaign_totals(t, window)
     camp = t.campaigns.select("campaign_id", "campaign_name")
     return (
         camp.join(tot, "campaign_id", "left")
@@ -112,7 +125,7 @@ def user_click_totals(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> Dat
     Clicks are windowed, their impressions are of any time. Totals are formed
     per user id before the ``users`` join drops NULL and unknown users.
     """
-    per_user = sum_matches(click_matches(t.clicks, t.impressions, window, keep=("user_id",)), "user_id")
+    per_user = user_totals(t, window)
     users = t.users.select("user_id")
     return per_user.join(users, "user_id").select(
         "user_id",
@@ -130,9 +143,12 @@ def top_users_by_clicks(t: AdTables, window: ReportWindow = DEFAULT_WINDOW, k: i
 
 def located_user_matches(t: AdTables, window: ReportWindow, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per user (and ``keep`` keys): windowed click matches, with the user's known location."""
-    per_user = sum_matches(
-        click_matches(t.clicks, t.impressions, window, keep=("user_id", *keep)), "user_id", *keep
-    )
+    if keep:
+        per_user = sum_matches(
+            click_matches(t.clicks, t.impressions, window, keep=("user_id", *keep)), "user_id", *keep
+        )
+    else:
+        per_user = user_totals(t, window)
     users = t.users.select("user_id", "location_id").filter(F.col("location_id").isNotNull())
     return per_user.join(users, "user_id")
 
@@ -186,7 +202,7 @@ def campaigns_near_budget_exhaustion(
         M.budget_spent().alias("spent_from_budget_column"),
         M.budget_used_pct().alias("budget_used_pct"),
     ).filter(F.col("budget_used_pct") > F.lit(Decimal(str(threshold_pct))))
-    tot = campaign_pair_totals(t.impressions, t.clicks, window)
+    tot = campaign_totals(t, window)
     return (
         camp.join(tot, "campaign_id", "left")
         .select(

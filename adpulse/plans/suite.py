@@ -25,8 +25,13 @@ SCRIPT_REPORTS = tuple(list(REPORTS)[:6])
 
 
 def run_reports(t: AdTables, window: ReportWindow, names=tuple(REPORTS)) -> list[ReportOutcome]:
-    """Build and materialize each report; a failure is kept as its message."""
+    """Build and materialize each report; a failure is kept as its message.
+
+    The reports share their per-campaign and per-user totals, computed once
+    for the run and released afterwards.
+    """
     outcomes = []
+    t = t.sharing()
     for name in names:
         try:
             df = REPORTS[name](t, window).persist(StorageLevel.MEMORY_AND_DISK)
@@ -34,6 +39,7 @@ def run_reports(t: AdTables, window: ReportWindow, names=tuple(REPORTS)) -> list
             outcomes.append(ReportOutcome(name, df=df))
         except Exception as exc:  # any failure of one report is recorded, the rest go on
             outcomes.append(ReportOutcome(name, error=f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+    t.release()
     return outcomes
 
 

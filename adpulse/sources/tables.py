@@ -112,6 +112,7 @@ class AdTables:
         given = zip(TABLE_NAMES, (advertisers, campaigns, locations, users, impressions, clicks))
         self._frames = {name: df for name, df in given if df is not None}
         self._loader = loader
+        self._shared: dict | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -135,6 +136,32 @@ class AdTables:
             out._frames["ad_clicks" if key == "clicks" else key] = df
         return out
 
+    def shared(self, key, build: Callable[[], DataFrame]) -> DataFrame:
+        """``build()``, or, inside :meth:`sharing`, one persisted result per key.
+
+        Reports that need the same intermediate totals (per-campaign pairs,
+        per-user clicks) ask for them by key, so a run of several reports
+        computes them once.
+        """
+        if self._shared is None:
+            return build()
+        if key not in self._shared:
+            from pyspark import StorageLevel
+
+            self._shared[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._shared[key]
+
+    def sharing(self) -> "AdTables":
+        """A view of the same tables that keeps shared intermediates; call :meth:`release` after."""
+        out = self.with_()
+        out._shared = {}
+        return out
+
+    def release(self) -> None:
+        for df in (self._shared or {}).values():
+            df.unpersist()
+        self._shared = {} if self._shared is not None else None
+
     def by_name(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_NAMES}
 

@@ -60,7 +60,16 @@ def _batch_writer(path: str, build=None):
     return write
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(df: DataFrame, writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    # The de-duplication and join state holds every event id seen; RocksDB
+    # keeps it on local disk instead of the executor heap. A provider the
+    # session already names is left as it is.
+    spark = df.sparkSession
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     w = df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
