@@ -28,11 +28,21 @@ def value_at_rank(
     row per key with the wanted rank. Keys whose rank is out of range are
     absent from the result. Returns ``key, rank, value``.
     """
-    counted = (
-        values.filter(F.col(value).isNotNull())
-        .groupBy(key, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
+    counted = count_values(values, key, value)
+    return value_at_rank_counted(counted, key, value, "_cnt", targets, rank, buckets)
+
+
+def count_values(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key and non-NULL value: how many rows hold it (``_cnt``)."""
+    return values.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def value_at_rank_counted(
+    counted: DataFrame, key: str, value: str, count: str, targets: DataFrame, rank: str = "rank", buckets: int = 64
+) -> DataFrame:
+    """:func:`value_at_rank` over values already counted per key (one row per key and value)."""
+    if count != "_cnt":
+        counted = counted.withColumnRenamed(count, "_cnt")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counted.groupBy(key).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_bounds"))
     sliced = counted.join(bounds, key).withColumn(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.functions import metrics as M
 from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, utc_date
 from adpulse.operators.pairs import pair_rows, windowed_click_stats
-from adpulse.operators.ranking import value_at_rank
+from adpulse.operators.ranking import count_values, value_at_rank_counted
 from adpulse.plans.audience import distinct_clicks, distinct_impressions
 from adpulse.sources.tables import AdTables
 
@@ -94,25 +94,25 @@ def click_delay_stats(t: AdTables) -> DataFrame:
     The median is the ceil(n/2)-th smallest delay, found exactly by
     :func:`adpulse.operators.ranking.value_at_rank`.
     """
-    delays = click_delays(t)
-    summary = delays.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("clicks"),
+    counted = count_values(click_delays(t), "campaign_id", "delay_us")
+    summary = counted.groupBy("campaign_id").agg(
+        F.sum("_cnt").alias("clicks"),
         F.min("delay_us").alias("min_us"),
         F.max("delay_us").alias("max_us"),
-        F.count(F.when(F.col("delay_us") < 0, 1)).alias("negative_delays"),
+        F.sum(F.when(F.col("delay_us") < 0, F.col("_cnt")).otherwise(0)).alias("negative_delays"),
     )
     targets = summary.select("campaign_id", F.ceil(F.col("clicks") / 2).cast("bigint").alias("rank"))
-    median = value_at_rank(delays, "campaign_id", "delay_us", targets).select(
+    median = value_at_rank_counted(counted, "campaign_id", "delay_us", "_cnt", targets).select(
         "campaign_id", F.col("delay_us").alias("median_us")
     )
     secs = lambda c: (F.col(c) / F.lit(1_000_000.0)).cast("double")
     return summary.join(median, "campaign_id", "left").select(
         "campaign_id",
-        "clicks",
+        F.col("clicks").cast("bigint").alias("clicks"),
         secs("min_us").alias("min_delay_s"),
         secs("median_us").alias("median_delay_s"),
         secs("max_us").alias("max_delay_s"),
-        "negative_delays",
+        F.col("negative_delays").cast("bigint").alias("negative_delays"),
     )
 
 
