@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.session import materialize
+
 
 def value_at_rank(
     values: DataFrame, key: str, value: str, targets: DataFrame, rank: str = "rank", buckets: int = 64
@@ -45,9 +47,12 @@ def value_at_rank_counted(
         counted = counted.withColumnRenamed(count, "_cnt")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counted.groupBy(key).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_bounds"))
-    sliced = counted.join(bounds, key).withColumn(
-        "_slice", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-    ).drop("_bounds")
+    # The slice sizes and the ranked slice both read this; compute it once.
+    sliced = materialize(
+        counted.join(bounds, key)
+        .withColumn("_slice", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
+        .drop("_bounds")
+    )
     sizes = sliced.groupBy(key, "_slice").agg(F.sum("_cnt").alias("_n"))
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

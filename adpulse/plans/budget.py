@@ -12,6 +12,7 @@ from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, utc_date
 from adpulse.operators.pairs import pair_rows, windowed_click_stats
 from adpulse.operators.ranking import count_values, value_at_rank_counted
 from adpulse.plans.audience import distinct_clicks, distinct_impressions
+from adpulse.session import materialize
 from adpulse.sources.tables import AdTables
 
 
@@ -94,7 +95,7 @@ def click_delay_stats(t: AdTables) -> DataFrame:
     The median is the ceil(n/2)-th smallest delay, found exactly by
     :func:`adpulse.operators.ranking.value_at_rank`.
     """
-    counted = count_values(click_delays(t), "campaign_id", "delay_us")
+    counted = materialize(count_values(click_delays(t), "campaign_id", "delay_us"))
     summary = counted.groupBy("campaign_id").agg(
         F.sum("_cnt").alias("clicks"),
         F.min("delay_us").alias("min_us"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Report dates are UTC calendar dates; the session zone decides how to_date,
 # hour() and date_trunc read a timestamp.
@@ -68,3 +68,16 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique output folder for one run of a job under the shared folder."""
     return os.path.join(shared_dir(spark), "adpulse", name, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    A result that feeds several branches of one plan is otherwise recomputed
+    by each branch (adaptive execution reuses only identical exchanges), and
+    at scale that means scanning and joining the event tables again per
+    branch. The reliable checkpoint also cuts lineage, so a lost executor
+    does not rerun the whole upstream plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
