@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.device import add_default_column, stored_in_domain
-from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, in_window
+from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow
 from adpulse.sources.tables import AdTables, declared
 
 
@@ -81,13 +81,20 @@ def duplicate_event_rows(t: AdTables) -> DataFrame:
 
 
 def inactive_campaigns(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Campaigns with no impression in the window, with their last impression ever."""
-    served = in_window(t.impressions, "impression_time", window).select("campaign_id")
-    last = t.impressions.groupBy("campaign_id").agg(F.max("impression_time").alias("last_impression_time"))
+    """Campaigns with no impression in the window, with their last impression ever.
+
+    One grouped pass over impressions yields both the last impression time and
+    whether any impression fell in the window.
+    """
+    per_campaign = t.impressions.groupBy("campaign_id").agg(
+        F.max("impression_time").alias("last_impression_time"),
+        F.max(window.contains("impression_time")).alias("_served"),
+    )
     return (
         t.campaigns.select("campaign_id", "campaign_name", "advertiser_id")
-        .join(served, "campaign_id", "left_anti")
-        .join(last, "campaign_id", "left")
+        .join(per_campaign, "campaign_id", "left")
+        .filter(~F.coalesce(F.col("_served"), F.lit(False)))
+        .drop("_served")
     )
 
 
