@@ -133,17 +133,23 @@ RELATIONSHIPS = (
 
 
 def referential_integrity_counts(t: AdTables) -> DataFrame:
-    """Per relationship: child rows, NULL references and references to no parent row."""
+    """Per relationship: child rows, NULL references and references to no parent row.
+
+    Child rows are first counted per reference value (combined map-side), so
+    only distinct values meet the parent keys and a hot value costs one row.
+    """
     frames = t.by_name()
     parts = []
     for child, col, parent, key in RELATIONSHIPS:
         keys = frames[parent].select(F.col(key).alias(col)).distinct().withColumn("_hit", F.lit(True))
-        joined = frames[child].select(col).join(keys, col, "left")
+        per_value = frames[child].groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        joined = per_value.join(keys, col, "left")
+        total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
         parts.append(
             joined.agg(
-                F.count(F.lit(1)).alias("child_rows"),
-                F.count(F.when(F.col(col).isNull(), 1)).alias("null_rows"),
-                F.count(F.when(F.col(col).isNotNull() & F.col("_hit").isNull(), 1)).alias("orphan_rows"),
+                total(F.lit(True)).alias("child_rows"),
+                total(F.col(col).isNull()).alias("null_rows"),
+                total(F.col(col).isNotNull() & F.col("_hit").isNull()).alias("orphan_rows"),
             ).select(
                 F.lit(child).alias("child_table"),
                 F.lit(col).alias("child_column"),
