@@ -299,17 +299,26 @@ def campaign_window_rule_gap(t: AdTables, window: ReportWindow = DEFAULT_WINDOW)
 
     ``strict_clicks`` needs click and impression in the window (reports 1-3, 6
     and 7); ``click_only_clicks`` windows only the click (reports 4 and 5).
+    Both come from one join of the windowed clicks with impressions of any
+    time. The two totals of a NULL campaign id are kept on separate rows, as
+    a NULL key never pairs the two sides of a full join.
     """
-    strict = (
-        pair_rows(t.impressions, t.clicks, window)
-        .groupBy("campaign_id")
-        .agg(F.sum("clicks").alias("strict_clicks"))
+    clk = in_window(t.clicks, "click_time", window).select("impression_id", "click_id")
+    imps = t.impressions.select(
+        "impression_id", "campaign_id", F.coalesce(window.contains("impression_time"), F.lit(False)).alias("_in")
     )
-    loose = sum_matches(click_matches(t.clicks, t.impressions, window, keep=("campaign_id",)), "campaign_id")
-    both = strict.join(loose.select("campaign_id", F.col("clicks").alias("click_only_clicks")), "campaign_id", "full")
-    s = F.coalesce(F.col("strict_clicks"), F.lit(0)).cast("bigint")
-    c = F.coalesce(F.col("click_only_clicks"), F.lit(0)).cast("bigint")
-    return both.select(
+    per = clk.join(imps, "impression_id").groupBy("campaign_id").agg(
+        F.count(F.when(F.col("_in") & F.col("click_id").isNotNull(), 1)).alias("s"),
+        F.count(F.lit(1)).alias("c"),
+    )
+    totals = lambda s, c: F.struct(s.cast("bigint").alias("s"), c.cast("bigint").alias("c"))
+    split = F.when(
+        F.col("campaign_id").isNull(),
+        F.array(totals(F.col("s"), F.lit(0)), totals(F.lit(0), F.col("c"))),
+    ).otherwise(F.array(totals(F.col("s"), F.col("c"))))
+    rows = per.select("campaign_id", F.explode(split).alias("_t"))
+    s, c = F.col("_t.s"), F.col("_t.c")
+    return rows.select(
         "campaign_id", s.alias("strict_clicks"), c.alias("click_only_clicks"), (c - s).alias("gap")
     ).filter((F.col("strict_clicks") > 0) | (F.col("click_only_clicks") > 0))
 
