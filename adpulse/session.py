@@ -36,6 +36,8 @@ def local_session(app: str = "adpulse", cores: str = "*", shuffle_partitions: in
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Checkpoints of results no longer referenced are removed from the folder.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
