@@ -220,6 +220,10 @@ def budget_pacing_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.budget_pacing_daily(tables(spark, tables_dir)).drop("budget")
 
 
+def campaign_cpa_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.campaign_cpa_by_day(tables(spark, tables_dir))
+
+
 def budget_threshold_crossing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.budget_threshold_crossing_day(tables(spark, tables_dir))
 

@@ -42,6 +42,27 @@ def budget_pacing_daily(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> D
     )
 
 
+def campaign_cpa_by_day(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Per known campaign and UTC day of the impression: cost per click and per
+    thousand impressions, and the day's spend as a share of the campaign budget.
+
+    Day spend is impression cost plus click amount of the day's pairs, the
+    same amount that :func:`budget_pacing_daily` accumulates.
+    """
+    from adpulse.operators.pairs import sum_pairs
+    from adpulse.plans.reports import cost_columns
+
+    rows = pair_rows(t.impressions, t.clicks, window, derive={"day": utc_date("impression_time")})
+    tot = sum_pairs(rows, "campaign_id", "day").join(t.campaigns.select("campaign_id", "budget"), "campaign_id")
+    spend = F.coalesce(F.col("impression_cost"), F.lit(0)) + F.coalesce(F.col("click_amount"), F.lit(0))
+    return tot.select(
+        "campaign_id",
+        "day",
+        *cost_columns(),
+        M.pct_of(spend, "budget").alias("budget_share_pct"),
+    )
+
+
 def budget_threshold_crossing_day(
     t: AdTables, window: ReportWindow = DEFAULT_WINDOW, threshold_pct: float = 80
 ) -> DataFrame:
