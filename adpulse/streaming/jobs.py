@@ -32,18 +32,48 @@ def read_stream(spark: SparkSession, name: str, location: str, files_per_batch:
     )
 
 
-def distinct_impressions(impressions: DataFrame) -> DataFrame:
-    return impressions.dropDuplicates(["impression_id"])
+def distinct_impressions(impressions: DataFrame, late_tolerance: str | None = None) -> DataFrame:
+    """Impressions with each id once.
+
+    Without ``late_tolerance`` every id ever seen stays in state, which is
+    exact for any delay but grows with the stream. With it (an interval such
+    as ``"2 hours"``) the de-duplication runs within an event-time watermark:
+    an id is kept only until the watermark passes it, so state stays bounded
+    on an endless stream, and rows more than ``late_tolerance`` behind the
+    latest event time seen are dropped as late (a replay of an old row among
+    them).
+    """
+    if late_tolerance is None:
+        return impressions.dropDuplicates(["impression_id"])
+    return impressions.withWatermark("impression_time", late_tolerance).dropDuplicatesWithinWatermark(
+        ["impression_id"]
+    )
 
 
-def attributed(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
+def attributed(
+    clicks: DataFrame, impressions: DataFrame, late_tolerance: str | None = None, click_horizon: str = "1 day"
+) -> DataFrame:
     """Each distinct click joined to its distinct impression, whichever arrives first.
 
-    A stream-stream inner join without watermark keeps both sides in state,
-    so any delay between a click and its impression is matched.
+    Without ``late_tolerance``, a stream-stream inner join without watermark
+    keeps both sides in state, so any delay between a click and its
+    impression is matched. With it, both sides carry watermarks and a click
+    matches only an impression from ``late_tolerance`` after it to
+    ``click_horizon`` before it, which lets Spark evict joined state.
     """
-    imps = distinct_impressions(impressions).select("impression_id", "campaign_id", "user_id", "impression_time")
-    return clicks.dropDuplicates(["click_id"]).join(imps, "impression_id")
+    if late_tolerance is None:
+        imps = distinct_impressions(impressions).select("impression_id", "campaign_id", "user_id", "impression_time")
+        return clicks.dropDuplicates(["click_id"]).join(imps, "impression_id")
+    imps = distinct_impressions(impressions, late_tolerance).select(
+        F.col("impression_id").alias("_iid"), "campaign_id", "user_id", "impression_time"
+    )
+    clk = clicks.withWatermark("click_time", late_tolerance).dropDuplicatesWithinWatermark(["click_id"])
+    in_range = (
+        (F.col("impression_id") == F.col("_iid"))
+        & (F.col("click_time") >= F.col("impression_time") - F.expr(f"INTERVAL {late_tolerance}"))
+        & (F.col("click_time") <= F.col("impression_time") + F.expr(f"INTERVAL {click_horizon}"))
+    )
+    return clk.join(imps, in_range).drop("_iid")
 
 
 def _batch_writer(path: str, build=None):
@@ -87,20 +117,28 @@ DELTA_SCHEMA = "campaign_id bigint, impressions bigint, impression_cost decimal(
 
 
 def start_campaign_totals(
-    impressions: DataFrame, clicks: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+    impressions: DataFrame,
+    clicks: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    late_tolerance: str | None = None,
+    click_horizon: str = "1 day",
 ) -> StreamingQuery:
     """Keep per-campaign impression, click and spend deltas up to date.
 
     :func:`campaign_totals` sums them into the current totals.
+    ``late_tolerance`` and ``click_horizon`` bound the state as described in
+    :func:`attributed`.
     """
-    imp = distinct_impressions(impressions).select(
+    imp = distinct_impressions(impressions, late_tolerance).select(
         "campaign_id",
         F.lit(1).cast("bigint").alias("impressions"),
         F.col("impression_cost").cast("decimal(22,4)").alias("impression_cost"),
         F.lit(0).cast("bigint").alias("clicks"),
         F.lit(None).cast("decimal(22,4)").alias("click_amount"),
     )
-    clk = attributed(clicks, impressions).select(
+    clk = attributed(clicks, impressions, late_tolerance, click_horizon).select(
         "campaign_id",
         F.lit(0).cast("bigint").alias("impressions"),
         F.lit(None).cast("decimal(22,4)").alias("impression_cost"),
@@ -141,7 +179,7 @@ HOURLY_SCHEMA = "campaign_id bigint, window_start timestamp, impressions bigint,
 
 
 def start_hourly_campaign_impressions(
-    impressions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+    impressions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, late_tolerance: str | None = None
 ) -> StreamingQuery:
     """Append per-batch impression counts and spend per campaign and event-time hour."""
 
@@ -151,7 +189,8 @@ def start_hourly_campaign_impressions(
             F.sum("impression_cost").cast("decimal(22,4)").alias("impression_spend"),
         )
 
-    return _start(distinct_impressions(impressions), _batch_writer(os.path.join(out_dir, "hourly"), hourly), checkpoint, available_now)
+    distinct = distinct_impressions(impressions, late_tolerance)
+    return _start(distinct, _batch_writer(os.path.join(out_dir, "hourly"), hourly), checkpoint, available_now)
 
 
 def hourly_campaign_impressions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -169,10 +208,16 @@ ATTRIBUTED_SCHEMA = (
 
 
 def start_click_attribution(
-    clicks: DataFrame, impressions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+    clicks: DataFrame,
+    impressions: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    late_tolerance: str | None = None,
+    click_horizon: str = "1 day",
 ) -> StreamingQuery:
     """Append each distinct click with its impression's campaign, user and time."""
-    rows = attributed(clicks, impressions).select(*[f.split()[0] for f in ATTRIBUTED_SCHEMA.split(", ")])
+    rows = attributed(clicks, impressions, late_tolerance, click_horizon).select(*[f.split()[0] for f in ATTRIBUTED_SCHEMA.split(", ")])
     return _start(rows, _batch_writer(os.path.join(out_dir, "attributed")), checkpoint, available_now)
 
 
