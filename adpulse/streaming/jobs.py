@@ -238,6 +238,8 @@ def start_budget_alerts(
     checkpoint: str,
     threshold_pct: float = 80,
     available_now: bool = True,
+    late_tolerance: str | None = None,
+    click_horizon: str = "1 day",
 ) -> StreamingQuery:
     """Raise one alert per campaign when its realized spend passes a share of budget.
 
@@ -246,16 +248,18 @@ def start_budget_alerts(
     Each batch appends its events, then finds, for campaigns without an alert
     from an earlier batch, the first instant their running spend exceeds
     ``threshold_pct`` percent of budget, and appends those alerts. An alert,
-    once raised, is not revised by later-arriving events.
+    once raised, is not revised by later-arriving events. ``late_tolerance``
+    and ``click_horizon`` bound the de-duplication and join state as in
+    :func:`attributed`.
     """
     spark = impressions.sparkSession
     events_path = os.path.join(out_dir, "spend_events")
     alerts_path = os.path.join(out_dir, "alerts")
     pct = Decimal(str(threshold_pct))
-    imp = distinct_impressions(impressions).select(
+    imp = distinct_impressions(impressions, late_tolerance).select(
         "campaign_id", F.col("impression_time").alias("ts"), F.coalesce("impression_cost", F.lit(0)).cast("decimal(12,4)").alias("amount")
     )
-    clk = attributed(clicks, impressions).select(
+    clk = attributed(clicks, impressions, late_tolerance, click_horizon).select(
         "campaign_id", F.col("click_time").alias("ts"), F.coalesce("cpc_amount", F.lit(0)).cast("decimal(12,4)").alias("amount")
     )
     limits = campaigns.filter(F.col("budget") > 0).select(
