@@ -116,25 +116,47 @@ def device_window_scan(table: DataFrame, device: str | None, first_day, last_day
     )
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Default bucket count: as many as shuffle partitions, and at least
+    :data:`DEFAULT_BUCKETS`, so a bucketed read runs as many tasks as a shuffle."""
+    return max(DEFAULT_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def layout_impressions_campaign_user(
-    impressions: DataFrame, table: str, path: str, buckets: int = DEFAULT_BUCKETS
+    impressions: DataFrame, table: str, path: str, buckets: int | None = None
 ) -> DataFrame:
     """Impressions in ``buckets`` buckets by campaign id, sorted by campaign then user.
 
     The bucketing is recorded in the session catalog under ``table``, so a
     join or grouping on ``campaign_id`` against a table bucketed alike reads
-    without a shuffle. A campaign holding a large share of rows fills its
-    bucket accordingly; each writing task still writes its own file.
+    without a shuffle; pass the same ``buckets`` to both tables.
+
+    Rows are first shuffled so that each writing task holds one piece of one
+    bucket; without it every task would write a file for every bucket it
+    meets. A bucket is cut into about one piece per
+    :data:`MAX_RECORDS_PER_FILE` rows, so a campaign holding a large share of
+    rows is written by many tasks, not one.
     """
+    spark = impressions.sparkSession
+    n = buckets or bucket_count(spark)
+    rows = declared(impressions, "impressions").withColumn("_bucket", F.pmod(F.hash("campaign_id"), F.lit(n)))
+    # One row per bucket, so broadcasting it is bounded by the bucket count.
+    pieces = rows.groupBy("_bucket").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(MAX_RECORDS_PER_FILE)).cast("int").alias("_pieces")
+    )
+    spread = rows.join(F.broadcast(pieces), "_bucket").withColumn(
+        "_piece", F.pmod(F.xxhash64("impression_id", "user_id", "impression_time"), F.col("_pieces"))
+    )
     (
-        declared(impressions, "impressions")
+        spread.repartition("_bucket", "_piece")
+        .drop("_bucket", "_piece", "_pieces")
         .write.mode("overwrite")
         .option("path", path)
-        .bucketBy(buckets, "campaign_id")
+        .bucketBy(n, "campaign_id")
         .sortBy("campaign_id", "user_id")
         .saveAsTable(table)
     )
-    return impressions.sparkSession.table(table)
+    return spark.table(table)
 
 
 # Default layout of each table for the full rewrite.

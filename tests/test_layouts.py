@@ -57,6 +57,15 @@ def test_bucketed_layout_is_recorded(spark, source, tmp_path):
     table = L.layout_impressions_campaign_user(source.impressions, "imp_bucketed_test", str(tmp_path / "b"))
     assert same_rows(table, source.impressions)
     desc = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED imp_bucketed_test").collect()}
-    assert desc.get("Num Buckets") == str(L.DEFAULT_BUCKETS)
+    assert desc.get("Num Buckets") == str(L.bucket_count(spark))
     grouped = table.groupBy("campaign_id").count()
     assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bucketed_layout_writes_one_file_per_bucket_piece(spark, source, tmp_path):
+    path = str(tmp_path / "pieces")
+    table = L.layout_impressions_campaign_user(source.impressions, "imp_pieces_test", path, buckets=8)
+    assert same_rows(table, source.impressions)
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    # Each bucket here is below the per-file row cap, so it is one piece and one file.
+    assert 0 < len(files) <= 8
