@@ -43,8 +43,13 @@ def url_grams(url: Column) -> Column:
     """Every character of a URL after its scheme with the DEPTH before it, as symbols."""
     text = F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", ""))
     text = F.regexp_replace(F.regexp_replace(text, "[0-9]", "0"), f"[^a-z0{MARKS.replace('-', '')}-]", "~")
-    padded = F.concat(F.lit("^" * DEPTH), text, F.lit("$"))
-    return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda i: F.substring(padded, i, F.lit(DEPTH + 1)))
+    padded = F.encode(F.concat(F.lit("^" * DEPTH), text, F.lit("$")), "utf-8")  # all ASCII, so bytes are characters
+
+    def grams(p: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.octet_length(p) - DEPTH), lambda i: F.substring(p, i, F.lit(DEPTH + 1)).cast("string"))
+
+    # As the argument of a function of an array, the padded text is computed once, not for every character.
+    return F.transform(F.array(padded), grams)[0]
 
 
 def gram_ratios(grams: DataFrame) -> DataFrame:
@@ -79,7 +84,8 @@ def best_threshold(scored: DataFrame) -> float:
     """The score that best parts accepted from rejected URLs in ``scored``.
 
     It maximises the sum of both classes' shares that fall on their side, over
-    hundredths from -10 to 10; 0 when a class is missing.
+    hundredths from -10 to 10, and lies in the middle of the gap there; 0 when a
+    class is missing.
     """
     bins = scored.groupBy(F.floor(F.greatest(F.least("score", F.lit(10.0)), F.lit(-10.0)) * 100).alias("bin")).agg(
         F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")
@@ -88,8 +94,9 @@ def best_threshold(scored: DataFrame) -> float:
     gain = F.try_divide(F.coalesce(F.sum("bad").over(below), F.lit(0)), F.sum("bad").over(every)) - F.try_divide(
         F.coalesce(F.sum("good").over(below), F.lit(0)), F.sum("good").over(every)
     )
-    best = bins.select("bin", gain.alias("gain")).where("gain IS NOT NULL").orderBy(F.desc("gain"), F.abs("bin"), "bin").first()
-    return best["bin"] / 100 if best else 0.0
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, "bin")) / 200
+    best = bins.select(middle.alias("middle"), gain.alias("gain")).where("gain IS NOT NULL").orderBy(F.desc("gain"), F.abs("middle"), "middle").first()
+    return best["middle"] if best else 0.0
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -112,8 +119,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         judged.withColumns({
             "accepted": F.when(F.col("rule").isNotNull(), F.col("rule").isin(allowed)),
             "tuning": F.pmod(F.xxhash64("url"), F.lit(5)) == 0,
+            "row": F.monotonically_increasing_id(),
         }), "urls",
-    ).withColumn("row", F.monotonically_increasing_id())
+    )
 
     each = judged.withColumn("gram", F.explode(url_grams(F.col("url"))))
     teaches = ~F.col("tuning") & F.col("accepted").isNotNull()
