@@ -81,9 +81,10 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     rows = docs.select("doc_id", F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), F.col("text").cast("string"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     scanned = stored(
-        rows.mapInArrow(find, f"doc_id {kind}, owner string, repository string, found array<struct<start: bigint, kind: int, end: bigint, value: binary>>"),
+        rows.mapInArrow(find, f"doc_id {kind}, owner string, repository string, found array<struct<start: bigint, kind: int, end: bigint, value: binary>>")
+        .withColumn("row", F.monotonically_increasing_id()),
         "secret-candidates",
-    ).withColumn("row", F.monotonically_increasing_id())
+    )
 
     # One row per value, owner and repository first: a value that everyone copies is counted by many tasks.
     each = scanned.select("row", "owner", "repository", F.explode("found").alias("s")).select("row", "owner", "repository", "s.*")

@@ -20,6 +20,8 @@ PERCENT = 75
 # Shingles are ordered by how often their bucket occurs in the corpus.
 FREQUENCY_BUCKETS = 1 << 16
 BITS_PER_SHINGLE = 4
+# Sets are compared within tiles, each for sizes with so many more binary digits than the tile before.
+TILE_DIGITS = 2
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -118,6 +120,17 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(describe, schema)
 
 
+def size_tiles(size: str):
+    """The tiles of a set: its own, and the next if larger sets that link with it are there.
+
+    Of two sets that can link, the smaller one is thus always in the larger one's tile.
+    """
+    def tile(n):
+        return F.floor(F.length(F.bin(n)) / TILE_DIGITS).cast("int")
+
+    return F.array_distinct(F.array(tile(F.col(size)), tile(F.floor(F.col(size) * 100 / PERCENT))))
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose sets link.
 
@@ -173,8 +186,8 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     Two documents link when their sets of distinct 5-word shingles have a Jaccard
     similarity of 0.75 or more. Words are what stands between ASCII white space,
     A-Z in lower case; a shorter text is one shingle. All links count, none is
-    estimated: two linked sets share one of their rarest shingles and have sizes
-    within the same ratio, which gives the pairs to compare.
+    estimated: two linked sets share one of their rarest shingles and a tile of
+    similar sizes, which gives the pairs to compare.
 
     One row per row of ``docs``. A null, empty or blank text has 0 shingles and is
     alone. Rows without a doc_id have no component and link nothing; rows that
@@ -186,8 +199,10 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     def near(a: str, b: str):
         return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
 
-    prefixes = known.where("prefix IS NOT NULL").select(
-        F.explode("prefix").alias("key"), "node", F.col("n_shingles").alias("info")
+    prefixes = (
+        known.where("prefix IS NOT NULL").withColumn("tile", F.explode(size_tiles("n_shingles")))
+        .select(F.explode("prefix").alias("shingle"), "tile", "node", F.col("n_shingles").alias("info"))
+        .select(F.xxhash64("shingle", "tile").alias("key"), "node", "info")
     )
     groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs))
 
