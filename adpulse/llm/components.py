@@ -41,18 +41,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
-def linked_components(members: DataFrame, near: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_components(
+    members: DataFrame, near: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame], enough: Column | None = None
+) -> DataFrame:
     """Connected groups of nodes, where links are only possible between nodes that share a key.
 
     ``members`` has key, node and info. ``near(a, b)`` is a cheap condition on the
-    infos of two nodes that every link meets; ``verify`` returns the true links
-    among pairs (a, b, info_a, info_b, common keys).
+    infos of two nodes that every link meets, ``enough`` one on info_a, info_b and
+    ``common``, the keys that two nodes share; ``verify`` returns the true links
+    among pairs (a, b, info_a, info_b).
 
     Groups of thousands of copies would make millions of pairs. So first each
     node is compared only with the first node of the keys it shares most, which
-    joins such groups by one link per member. Then all pairs that share a key but
-    are still in different groups are compared, so no link between groups is
-    missed. The result is that of comparing all pairs.
+    joins such groups by one link per member. Of every two groups that still
+    share keys, the two nodes that share most are compared next. Then all pairs
+    that are in different groups even so are compared, so no link between groups
+    is missed. The result is that of comparing all pairs.
     """
     key = Window.partitionBy("key")
     shared = stored(
@@ -64,7 +68,7 @@ def linked_components(members: DataFrame, near: Callable[[str, str], Column], ve
         shared.where((F.col("node") != F.col("first.node")) & near("info", "first.info"))
         .groupBy("node", "info", "first").agg(F.count(F.lit(1)).alias("common"))
         .groupBy("node", "info").agg(F.max_by("first", F.struct("common", "first")).alias("first"))
-        .select(F.col("node").alias("a"), F.col("first.node").alias("b"), F.col("info").alias("info_a"), F.col("first.info").alias("info_b"), F.lit(None).cast("long").alias("common"))
+        .select(F.col("node").alias("a"), F.col("first.node").alias("b"), F.col("info").alias("info_a"), F.col("first.info").alias("info_b"))
     )
     links = materialize(verify(first))
     groups = connected_components(links)
@@ -78,8 +82,20 @@ def linked_components(members: DataFrame, near: Callable[[str, str], Column], ve
     a, b = (apart.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "info", "component")]) for s in "ab")
     rest = (
         a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & near("info_a", "info_b"))
-        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "info_a", "info_b").agg(F.count(F.lit(1)).alias("common"))
+        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "info_a", "info_b", "component_a", "component_b")
+        .agg(F.count(F.lit(1)).alias("common"))
     )
+    rest = stored(rest if enough is None else rest.where(enough), "pairs-between-groups")
+    pair = F.struct("a", "b", "info_a", "info_b")
+    nearest = rest.groupBy("component_a", "component_b").agg(F.max_by(pair, F.struct("common", pair)).alias("pair"))
+    links = materialize(links.union(verify(nearest.select("pair.*"))))
+    groups = connected_components(links)
+
+    def regrouped(pairs: DataFrame, side: str) -> DataFrame:
+        now = groups.select(F.col("node").alias(f"component_{side}"), F.col("component").alias(f"now_{side}"))
+        return pairs.join(now, f"component_{side}", "left").withColumn(f"now_{side}", F.coalesce(f"now_{side}", f"component_{side}"))
+
+    rest = regrouped(regrouped(rest, "a"), "b").where("now_a <> now_b").select("a", "b", "info_a", "info_b")
     return connected_components(links.union(verify(rest)))
 
 

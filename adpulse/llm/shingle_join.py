@@ -143,15 +143,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
     def possible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
         return pd.Series([overlap_bound(*x) >= least_common(x[2], x[3]) for x in zip(a, b, n_a, n_b)], dtype=bool)
 
-    # Both prefixes end below a share of the rarest shingles; what they have in common there is known.
-    def tail(n):
-        return F.floor(n * PERCENT / 100)
-
-    total = F.col("info_a") + F.col("info_b")
-    enough = F.col("common") + F.greatest(tail(F.col("info_a")), tail(F.col("info_b"))) + 1 >= F.floor(total * PERCENT / (100 + PERCENT))
     left = stored(
-        pairs.where(F.col("common").isNull() | enough)
-        .join(signatures.withColumnsRenamed({"node": "a", "signature": "bits_a"}), "a")
+        pairs.join(signatures.withColumnsRenamed({"node": "a", "signature": "bits_a"}), "a")
         .join(signatures.withColumnsRenamed({"node": "b", "signature": "bits_b"}), "b")
         .where(possible("bits_a", "bits_b", "info_a", "info_b")).select("a", "b"),
         "possible-pairs",
@@ -204,7 +197,13 @@ def shingle_components(docs: DataFrame) -> DataFrame:
         .select(F.explode("prefix").alias("shingle"), "tile", "node", F.col("n_shingles").alias("info"))
         .select(F.xxhash64("shingle", "tile").alias("key"), "node", "info")
     )
-    groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs))
+    # Both prefixes end below a share of the rarest shingles; what they have in common there is known.
+    def tail(n: str):
+        return F.floor(F.col(n) * PERCENT / 100)
+
+    total = F.col("info_a") + F.col("info_b")
+    enough = F.col("common") + F.greatest(tail("info_a"), tail("info_b")) + 1 >= F.floor(total * PERCENT / (100 + PERCENT))
+    groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs), enough)
 
     # Copies first meet as one set, so a group of any size is two rounds of minima.
     least = known.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
