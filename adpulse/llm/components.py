@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from adpulse.llm.tables import stored
 from adpulse.session import materialize
 
+DRAWS = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes of ``links`` (a, b).
@@ -53,10 +55,10 @@ def linked_components(
 
     Groups of thousands of copies would make millions of pairs. So first each
     node is compared only with the first node of the keys it shares most, which
-    joins such groups by one link per member. Of every two groups that still
-    share keys, the two nodes that share most are compared next. Then all pairs
-    that are in different groups even so are compared, so no link between groups
-    is missed. The result is that of comparing all pairs.
+    joins such groups by one link per member. Where groups still share keys, each
+    node is then compared with one node of another group per key, drawn anew for
+    every key and each of DRAWS rounds. Last, all pairs that are in different groups even so are compared,
+    so no link between groups is missed. The result is that of comparing all pairs.
     """
     key = Window.partitionBy("key")
     shared = stored(
@@ -71,32 +73,36 @@ def linked_components(
         .select(F.col("node").alias("a"), F.col("first.node").alias("b"), F.col("info").alias("info_a"), F.col("first.info").alias("info_b"))
     )
     links = materialize(verify(first))
-    groups = connected_components(links)
 
-    grouped = shared.drop("first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = stored(
-        grouped.withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key)})
-        .where("low < high").drop("low", "high"),
-        "keys-between-groups",
-    )
-    a, b = (apart.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "info", "component")]) for s in "ab")
+    def between_groups(keys: DataFrame) -> DataFrame:
+        """The keys that different groups share, each with one of its rows, drawn at random, as ``main``."""
+        draw = F.struct(F.xxhash64("node", "key", F.lit(links.count())).alias("draw"), "node", "info", "component")
+        grouped = keys.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return stored(
+            grouped.withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key), "main": F.min(draw).over(key)})
+            .where("low < high").select("key", "node", "info", "component", "main"),
+            "keys-between-groups",
+        )
+
+    apart = between_groups(shared.select("key", "node", "info"))
+    for _ in range(DRAWS):
+        drawn = apart.where((F.col("component") != F.col("main.component")) & near("info", "main.info")).select(
+            F.col("node").alias("a"), F.col("main.node").alias("b"), F.col("info").alias("info_a"), F.col("main.info").alias("info_b")
+        )
+        links = materialize(links.union(verify(drawn.distinct())))
+        apart = between_groups(apart.select("key", "node", "info"))
+
+    # Most rows of a common key are in its main row's group; only the others are joined with all rows.
+    one = apart.where("component <> main.component").select("key", F.struct("node", "info").alias("x"), F.col("component").alias("component_x"))
+    other = apart.select("key", F.struct("node", "info").alias("y"), F.col("component").alias("component_y"), F.col("main.component").alias("main"))
     rest = (
-        a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & near("info_a", "info_b"))
-        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "info_a", "info_b", "component_a", "component_b")
-        .agg(F.count(F.lit(1)).alias("common"))
+        one.join(other, "key")
+        .where("component_x <> component_y AND (component_y = main OR component_x < component_y)")
+        .where(near("x.info", "y.info"))
+        .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.count(F.lit(1)).alias("common"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.info").alias("info_a"), F.col("y.info").alias("info_b"), "common")
     )
-    rest = stored(rest if enough is None else rest.where(enough), "pairs-between-groups")
-    pair = F.struct("a", "b", "info_a", "info_b")
-    nearest = rest.groupBy("component_a", "component_b").agg(F.max_by(pair, F.struct("common", pair)).alias("pair"))
-    links = materialize(links.union(verify(nearest.select("pair.*"))))
-    groups = connected_components(links)
-
-    def regrouped(pairs: DataFrame, side: str) -> DataFrame:
-        now = groups.select(F.col("node").alias(f"component_{side}"), F.col("component").alias(f"now_{side}"))
-        return pairs.join(now, f"component_{side}", "left").withColumn(f"now_{side}", F.coalesce(f"now_{side}", f"component_{side}"))
-
-    rest = regrouped(regrouped(rest, "a"), "b").where("now_a <> now_b").select("a", "b", "info_a", "info_b")
-    return connected_components(links.union(verify(rest)))
+    return connected_components(links.union(verify(rest if enough is None else rest.where(enough))))
 
 
 class IdFilter:
