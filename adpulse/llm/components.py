@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from adpulse.llm.tables import stored
 from adpulse.session import materialize
 
-DRAWS = 2
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes of ``links`` (a, b).
@@ -44,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def linked_components(
-    members: DataFrame, near: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame], enough: Column | None = None
+    members: DataFrame, near: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame], enough: Column | None = None, draws: int = 0
 ) -> DataFrame:
     """Connected groups of nodes, where links are only possible between nodes that share a key.
 
@@ -55,9 +53,10 @@ def linked_components(
 
     Groups of thousands of copies would make millions of pairs. So first each
     node is compared only with the first node of the keys it shares most, which
-    joins such groups by one link per member. Where groups still share keys, each
-    node is then compared with one node of another group per key, drawn anew for
-    every key and each of DRAWS rounds. Last, all pairs that are in different groups even so are compared,
+    joins such groups by one link per member. ``draws`` times, each node is then
+    compared with one drawn node of another group for every key that groups still
+    share; this pays where members of a group share many keys but few are linked
+    directly. Last, all pairs that are in different groups even so are compared,
     so no link between groups is missed. The result is that of comparing all pairs.
     """
     key = Window.partitionBy("key")
@@ -85,7 +84,7 @@ def linked_components(
         )
 
     apart = between_groups(shared.select("key", "node", "info"))
-    for _ in range(DRAWS):
+    for _ in range(draws):
         drawn = apart.where((F.col("component") != F.col("main.component")) & near("info", "main.info")).select(
             F.col("node").alias("a"), F.col("main.node").alias("b"), F.col("info").alias("info_a"), F.col("main.info").alias("info_b")
         )

@@ -203,7 +203,7 @@ def shingle_components(docs: DataFrame) -> DataFrame:
 
     total = F.col("info_a") + F.col("info_b")
     enough = F.col("common") + F.greatest(tail("info_a"), tail("info_b")) + 1 >= F.floor(total * PERCENT / (100 + PERCENT))
-    groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs), enough)
+    groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs), enough, draws=2)
 
     # Copies first meet as one set, so a group of any size is two rounds of minima.
     least = known.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
