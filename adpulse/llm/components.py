@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from adpulse.llm.tables import stored
 from adpulse.session import materialize
 
+DRAWS = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes of ``links`` (a, b).
@@ -42,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def linked_components(
-    members: DataFrame, near: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame], enough: Column | None = None, draws: int = 0
+    members: DataFrame, near: Callable[[Column, Column], Column], verify: Callable[[DataFrame], DataFrame], enough: Column | None = None, following: int = 0
 ) -> DataFrame:
     """Connected groups of nodes, where links are only possible between nodes that share a key.
 
@@ -53,25 +55,32 @@ def linked_components(
 
     Groups of thousands of copies would make millions of pairs. So first each
     node is compared only with the first node of the keys it shares most, which
-    joins such groups by one link per member. ``draws`` times, each node is then
-    compared with one drawn node of another group for every key that groups still
-    share; this pays where members of a group share many keys but few are linked
-    directly. Last, all pairs that are in different groups even so are compared,
-    so no link between groups is missed. The result is that of comparing all pairs.
+    joins such groups by one link per member; it is also compared with the
+    ``following`` next nodes of each key, which settles all keys of few nodes. DRAWS
+    times, each node is then compared with one drawn node of another group for
+    every key that groups still share. Last, all pairs that are in different
+    groups even so are compared, so no link between groups is missed. The result
+    is that of comparing all pairs.
     """
     key = Window.partitionBy("key")
-    shared = stored(
-        members.withColumns({"first": F.min(F.struct("node", "info")).over(key), "last": F.max("node").over(key)})
-        .where("first.node < last").drop("last"),
-        "shared-keys",
-    )
+    node = F.struct("node", "info")
+    columns = {"first": F.min(node).over(key), "last": F.max("node").over(key), "n": F.count(F.lit(1)).over(key)}
+    if following:
+        columns["next"] = F.collect_list(node).over(key.orderBy("node").rowsBetween(1, following))
+    shared = members.withColumns(columns).where("first.node < last").drop("last")
+    if following:
+        shared = shared.withColumn("next", F.filter("next", lambda x: (x["node"] != F.col("node")) & near(F.col("info"), x["info"])))
+    shared = stored(shared, "shared-keys")
     first = (
-        shared.where((F.col("node") != F.col("first.node")) & near("info", "first.info"))
+        shared.where((F.col("node") != F.col("first.node")) & near(F.col("info"), F.col("first.info")))
         .groupBy("node", "info", "first").agg(F.count(F.lit(1)).alias("common"))
-        .groupBy("node", "info").agg(F.max_by("first", F.struct("common", "first")).alias("first"))
-        .select(F.col("node").alias("a"), F.col("first.node").alias("b"), F.col("info").alias("info_a"), F.col("first.info").alias("info_b"))
+        .groupBy("node", "info").agg(F.max_by("first", F.struct("common", "first")).alias("other"))
     )
-    links = materialize(verify(first))
+    if following:
+        first = first.union(shared.select("node", "info", F.explode("next"))).distinct()
+    links = materialize(verify(first.select(
+        F.col("node").alias("a"), F.col("other.node").alias("b"), F.col("info").alias("info_a"), F.col("other.info").alias("info_b")
+    )))
 
     def between_groups(keys: DataFrame) -> DataFrame:
         """The keys that different groups share, each with one of its rows, drawn at random, as ``main``."""
@@ -83,9 +92,9 @@ def linked_components(
             "keys-between-groups",
         )
 
-    apart = between_groups(shared.select("key", "node", "info"))
-    for _ in range(draws):
-        drawn = apart.where((F.col("component") != F.col("main.component")) & near("info", "main.info")).select(
+    apart = between_groups(shared.where(F.col("n") > following + 1).select("key", "node", "info"))
+    for _ in range(DRAWS):
+        drawn = apart.where((F.col("component") != F.col("main.component")) & near(F.col("info"), F.col("main.info"))).select(
             F.col("node").alias("a"), F.col("main.node").alias("b"), F.col("info").alias("info_a"), F.col("main.info").alias("info_b")
         )
         links = materialize(links.union(verify(drawn.distinct())))
@@ -97,7 +106,7 @@ def linked_components(
     rest = (
         one.join(other, "key")
         .where("component_x <> component_y AND (component_y = main OR component_x < component_y)")
-        .where(near("x.info", "y.info"))
+        .where(near(F.col("x.info"), F.col("y.info")))
         .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.count(F.lit(1)).alias("common"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.info").alias("info_a"), F.col("y.info").alias("info_b"), "common")
     )

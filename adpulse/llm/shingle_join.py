@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import IdFilter, linked_components
@@ -189,8 +189,8 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     sets = stored(document_sets(docs), "shingle-sets")
     known = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
 
-    def near(a: str, b: str):
-        return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
+    def near(a: Column, b: Column) -> Column:
+        return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
     prefixes = (
         known.where("prefix IS NOT NULL").withColumn("tile", F.explode(size_tiles("n_shingles")))
@@ -203,7 +203,7 @@ def shingle_components(docs: DataFrame) -> DataFrame:
 
     total = F.col("info_a") + F.col("info_b")
     enough = F.col("common") + F.greatest(tail("info_a"), tail("info_b")) + 1 >= F.floor(total * PERCENT / (100 + PERCENT))
-    groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs), enough, draws=2)
+    groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs), enough)
 
     # Copies first meet as one set, so a group of any size is two rounds of minima.
     least = known.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
