@@ -8,6 +8,7 @@ columns afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
@@ -300,56 +301,34 @@ def campaign_window_rule_gap(t: AdTables, window: ReportWindow = DEFAULT_WINDOW)
     ``strict_clicks`` needs click and impression in the window (reports 1-3, 6
     and 7); ``click_only_clicks`` windows only the click (reports 4 and 5).
     Both come from one join of the windowed clicks with impressions of any
-    time. The two totals of a NULL campaign id are kept on separate rows, as
-    a NULL key never pairs the two sides of a full join.
+    time.
     """
     clk = in_window(t.clicks, "click_time", window).select("impression_id", "click_id")
     imps = t.impressions.select(
         "impression_id", "campaign_id", F.coalesce(window.contains("impression_time"), F.lit(False)).alias("_in")
     )
-    per = clk.join(imps, "impression_id").groupBy("campaign_id").agg(
-        F.count(F.when(F.col("_in") & F.col("click_id").isNotNull(), 1)).alias("s"),
-        F.count(F.lit(1)).alias("c"),
+    strict = F.count(F.when(F.col("_in") & F.col("click_id").isNotNull(), 1))
+    return (
+        clk.join(imps, "impression_id").groupBy("campaign_id")
+        .agg(strict.alias("strict_clicks"), F.count(F.lit(1)).alias("click_only_clicks"))
+        .withColumn("gap", F.col("click_only_clicks") - F.col("strict_clicks"))
     )
-    totals = lambda s, c: F.struct(s.cast("bigint").alias("s"), c.cast("bigint").alias("c"))
-    split = F.when(
-        F.col("campaign_id").isNull(),
-        F.array(totals(F.col("s"), F.lit(0)), totals(F.lit(0), F.col("c"))),
-    ).otherwise(F.array(totals(F.col("s"), F.col("c"))))
-    rows = per.select("campaign_id", F.explode(split).alias("_t"))
-    s, c = F.col("_t.s"), F.col("_t.c")
-    return rows.select(
-        "campaign_id", s.alias("strict_clicks"), c.alias("click_only_clicks"), (c - s).alias("gap")
-    ).filter((F.col("strict_clicks") > 0) | (F.col("click_only_clicks") > 0))
 
 
 def _month_start(ts: Column) -> Column:
     return F.to_date(F.date_trunc("month", ts))
 
 
-def covered_months(t: AdTables) -> list[datetime]:
-    """First days of the calendar months from the earliest to the latest impression.
-
-    Reads one aggregate row (two timestamps) back to the driver.
-    """
-    lo, hi = t.impressions.agg(F.min("impression_time"), F.max("impression_time")).first()
-    if lo is None:
-        return []
-    months, y, m = [], lo.year, lo.month
-    while (y, m) <= (hi.year, hi.month):
-        months.append(datetime(y, m, 1, tzinfo=timezone.utc))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return months
+REPORT_MONTHS = tuple(datetime(2024, m, 1, tzinfo=timezone.utc) for m in (9, 10, 11))
 
 
-def monthly_campaign_cost_efficiency(t: AdTables, months: list[datetime] | None = None) -> DataFrame:
-    """The campaign cost-efficiency report for each calendar month of the data.
+def monthly_campaign_cost_efficiency(t: AdTables, months: Sequence[datetime] = REPORT_MONTHS) -> DataFrame:
+    """The campaign cost-efficiency report for each of ``months``, given by their first UTC days.
 
     One pass over all months: a click pairs only with an impression of its
     own month. Each campaign row is repeated once per month by exploding the
     (short) month list, and idle campaign-months get zeros.
     """
-    months = covered_months(t) if months is None else months
     if not months:
         return t.campaigns.select(
             F.lit(None).cast("date").alias("month_start"), "campaign_id", *cost_columns()

@@ -57,18 +57,17 @@ def repeat_click_impressions(t: AdTables) -> DataFrame:
 
 
 def _duplicates(df: DataFrame, table: str, id_col: str) -> DataFrame:
-    # Group equal rows first (NULLs group together), then count copies and
-    # distinct row versions per id.
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    # All copies of an id are alike when its least and its greatest row are.
+    row = F.struct(*df.columns)
     return (
-        versions.groupBy(id_col)
-        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
+        df.groupBy(id_col)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).eqNullSafe(F.max(row)).alias("identical"))
         .filter(F.col("copies") >= 2)
         .select(
             F.lit(table).alias("table_name"),
             F.col(id_col).alias("event_id"),
             F.col("copies").cast("bigint").alias("copies"),
-            (F.col("versions") == 1).alias("identical"),
+            "identical",
         )
     )
 

@@ -38,7 +38,7 @@ def run_reports(t: AdTables, window: ReportWindow, names=tuple(REPORTS)) -> list
             df.count()
             outcomes.append(ReportOutcome(name, df=df))
         except Exception as exc:  # any failure of one report is recorded, the rest go on
-            outcomes.append(ReportOutcome(name, error=f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            outcomes.append(ReportOutcome(name, error=f"{type(exc).__name__}: {exc}"))
     t.release()
     return outcomes
 
@@ -52,7 +52,7 @@ def export_report_suite(t: AdTables, out_dir: str, window: ReportWindow = DEFAUL
             try:
                 sink_csv(o.df, os.path.join(out_dir, f"{o.name}.csv"))
             except Exception as exc:  # a failed write is recorded like a failed report
-                o.df, o.error = None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+                o.df, o.error = None, f"{type(exc).__name__}: {exc}"
     summary = summary_rows(spark, outcomes, window).persist(StorageLevel.MEMORY_AND_DISK)
     sink_json_report(summary, os.path.join(out_dir, "analytics_report.json"))
     status = summary.select("report_name", "status", "row_count", "columns", "error", "ord")
@@ -87,11 +87,11 @@ def run_report_script(t: AdTables, window: ReportWindow = DEFAULT_WINDOW, printe
             printer(f"{o.name}: error: {o.error}")
             rows.append((o.name, "error", None, None, o.error))
             continue
-        result = o.df.collect()
-        printer(f"{o.name}: {len(result)} rows")
+        count = o.df.count()
+        printer(f"{o.name}: {count} rows")
         printer("\t".join(o.df.columns))
-        for r in result:
+        for r in o.df.toLocalIterator():
             printer("\t".join("NULL" if v is None else str(v) for v in r))
-        rows.append((o.name, "ok", len(result), o.df.columns, None))
+        rows.append((o.name, "ok", count, o.df.columns, None))
         o.df.unpersist()
     return spark.createDataFrame(rows, SUITE_SCHEMA)

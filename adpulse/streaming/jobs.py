@@ -6,6 +6,7 @@ import glob
 import os
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,57 +24,30 @@ def stream_path(location: str, name: str) -> str:
     return f"{folder}.parq[u]et"
 
 
-def read_stream(spark: SparkSession, name: str, location: str, files_per_batch: int = 1) -> DataFrame:
-    """The table's files as a stream, oldest first, with the declared schema."""
-    return (
-        spark.readStream.schema(schema_of(name))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(location, name))
-    )
+def read_stream(spark: SparkSession, name: str, location: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table's files as a stream, oldest first, with the declared schema.
 
+    A batch takes all files that have arrived unless ``files_per_batch`` is given.
+    """
+    reader = spark.readStream.schema(schema_of(name))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(location, name))
 
-def distinct_impressions(impressions: DataFrame, late_tolerance: str | None = None) -> DataFrame:
-    """Impressions with each id once.
 
-    Without ``late_tolerance`` every id ever seen stays in state, which is
-    exact for any delay but grows with the stream. With it (an interval such
-    as ``"2 hours"``) the de-duplication runs within an event-time watermark:
-    an id is kept only until the watermark passes it, so state stays bounded
-    on an endless stream, and rows more than ``late_tolerance`` behind the
-    latest event time seen are dropped as late (a replay of an old row among
-    them).
-    """
-    if late_tolerance is None:
-        return impressions.dropDuplicates(["impression_id"])
-    return impressions.withWatermark("impression_time", late_tolerance).dropDuplicatesWithinWatermark(
-        ["impression_id"]
-    )
+def distinct_impressions(impressions: DataFrame) -> DataFrame:
+    """Impressions with each id once, however late a copy arrives; state holds every id seen."""
+    return impressions.dropDuplicates(["impression_id"])
 
 
-def attributed(
-    clicks: DataFrame, impressions: DataFrame, late_tolerance: str | None = None, click_horizon: str = "1 day"
-) -> DataFrame:
+def attributed(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
     """Each distinct click joined to its distinct impression, whichever arrives first.
 
-    Without ``late_tolerance``, a stream-stream inner join without watermark
-    keeps both sides in state, so any delay between a click and its
-    impression is matched. With it, both sides carry watermarks and a click
-    matches only an impression from ``late_tolerance`` after it to
-    ``click_horizon`` before it, which lets Spark evict joined state.
+    Both sides stay in state, so any delay between a click and its impression is
+    matched.
     """
-    if late_tolerance is None:
-        imps = distinct_impressions(impressions).select("impression_id", "campaign_id", "user_id", "impression_time")
-        return clicks.dropDuplicates(["click_id"]).join(imps, "impression_id")
-    imps = distinct_impressions(impressions, late_tolerance).select(
-        F.col("impression_id").alias("_iid"), "campaign_id", "user_id", "impression_time"
-    )
-    clk = clicks.withWatermark("click_time", late_tolerance).dropDuplicatesWithinWatermark(["click_id"])
-    in_range = (
-        (F.col("impression_id") == F.col("_iid"))
-        & (F.col("click_time") >= F.col("impression_time") - F.expr(f"INTERVAL {late_tolerance}"))
-        & (F.col("click_time") <= F.col("impression_time") + F.expr(f"INTERVAL {click_horizon}"))
-    )
-    return clk.join(imps, in_range).drop("_iid")
+    imps = distinct_impressions(impressions).select("impression_id", "campaign_id", "user_id", "impression_time")
+    return clicks.dropDuplicates(["click_id"]).join(imps, "impression_id")
 
 
 def _batch_writer(path: str, build=None):
@@ -106,14 +80,18 @@ def _start(df: DataFrame, writer, checkpoint: str, available_now: bool) -> Strea
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What batches have written so far; nothing where none has yet."""
+    schema += ", batch_id int"
     try:
-        return spark.read.parquet(path)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], schema + ", batch_id int")
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 # Per-batch campaign deltas: distinct impressions and attributed clicks.
-DELTA_SCHEMA = "campaign_id bigint, impressions bigint, impression_cost decimal(22,4), clicks bigint, click_amount decimal(22,4)"
+DELTA_SCHEMA = "campaign_id bigint, impressions bigint, impression_cost decimal(32,4), clicks bigint, click_amount decimal(32,4)"
 
 
 def start_campaign_totals(
@@ -122,23 +100,19 @@ def start_campaign_totals(
     out_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    late_tolerance: str | None = None,
-    click_horizon: str = "1 day",
 ) -> StreamingQuery:
     """Keep per-campaign impression, click and spend deltas up to date.
 
     :func:`campaign_totals` sums them into the current totals.
-    ``late_tolerance`` and ``click_horizon`` bound the state as described in
-    :func:`attributed`.
     """
-    imp = distinct_impressions(impressions, late_tolerance).select(
+    imp = distinct_impressions(impressions).select(
         "campaign_id",
         F.lit(1).cast("bigint").alias("impressions"),
         F.col("impression_cost").cast("decimal(22,4)").alias("impression_cost"),
         F.lit(0).cast("bigint").alias("clicks"),
         F.lit(None).cast("decimal(22,4)").alias("click_amount"),
     )
-    clk = attributed(clicks, impressions, late_tolerance, click_horizon).select(
+    clk = attributed(clicks, impressions).select(
         "campaign_id",
         F.lit(0).cast("bigint").alias("impressions"),
         F.lit(None).cast("decimal(22,4)").alias("impression_cost"),
@@ -179,7 +153,7 @@ HOURLY_SCHEMA = "campaign_id bigint, window_start timestamp, impressions bigint,
 
 
 def start_hourly_campaign_impressions(
-    impressions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, late_tolerance: str | None = None
+    impressions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append per-batch impression counts and spend per campaign and event-time hour."""
 
@@ -189,7 +163,7 @@ def start_hourly_campaign_impressions(
             F.sum("impression_cost").cast("decimal(22,4)").alias("impression_spend"),
         )
 
-    distinct = distinct_impressions(impressions, late_tolerance)
+    distinct = distinct_impressions(impressions)
     return _start(distinct, _batch_writer(os.path.join(out_dir, "hourly"), hourly), checkpoint, available_now)
 
 
@@ -213,11 +187,9 @@ def start_click_attribution(
     out_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    late_tolerance: str | None = None,
-    click_horizon: str = "1 day",
 ) -> StreamingQuery:
     """Append each distinct click with its impression's campaign, user and time."""
-    rows = attributed(clicks, impressions, late_tolerance, click_horizon).select(*[f.split()[0] for f in ATTRIBUTED_SCHEMA.split(", ")])
+    rows = attributed(clicks, impressions).select(*[f.split()[0] for f in ATTRIBUTED_SCHEMA.split(", ")])
     return _start(rows, _batch_writer(os.path.join(out_dir, "attributed")), checkpoint, available_now)
 
 
@@ -227,7 +199,7 @@ def attributed_clicks(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 EVENT_SCHEMA = "campaign_id bigint, ts timestamp, amount decimal(12,4)"
-ALERT_SCHEMA = "campaign_id bigint, crossed_at timestamp, budget decimal(14,2)"
+ALERT_SCHEMA = "campaign_id bigint, budget decimal(14,2), limit decimal(38,10)"
 
 
 def start_budget_alerts(
@@ -238,46 +210,49 @@ def start_budget_alerts(
     checkpoint: str,
     threshold_pct: float = 80,
     available_now: bool = True,
-    late_tolerance: str | None = None,
-    click_horizon: str = "1 day",
 ) -> StreamingQuery:
     """Raise one alert per campaign when its realized spend passes a share of budget.
 
     Spend events are distinct impressions (cost at impression time) and
     distinct attributed clicks (amount at click time), NULL amounts as 0.
     Each batch appends its events, then finds, for campaigns without an alert
-    from an earlier batch, the first instant their running spend exceeds
-    ``threshold_pct`` percent of budget, and appends those alerts. An alert,
-    once raised, is not revised by later-arriving events. ``late_tolerance``
-    and ``click_horizon`` bound the de-duplication and join state as in
-    :func:`attributed`.
+    from an earlier batch, whether their spend exceeds ``threshold_pct`` percent
+    of budget, and appends those alerts. :func:`budget_alerts` tells when it did.
     """
     spark = impressions.sparkSession
     events_path = os.path.join(out_dir, "spend_events")
     alerts_path = os.path.join(out_dir, "alerts")
     pct = Decimal(str(threshold_pct))
-    imp = distinct_impressions(impressions, late_tolerance).select(
+    imp = distinct_impressions(impressions).select(
         "campaign_id", F.col("impression_time").alias("ts"), F.coalesce("impression_cost", F.lit(0)).cast("decimal(12,4)").alias("amount")
     )
-    clk = attributed(clicks, impressions, late_tolerance, click_horizon).select(
+    clk = attributed(clicks, impressions).select(
         "campaign_id", F.col("click_time").alias("ts"), F.coalesce("cpc_amount", F.lit(0)).cast("decimal(12,4)").alias("amount")
     )
     limits = campaigns.filter(F.col("budget") > 0).select(
-        "campaign_id", "budget", (F.col("budget") * F.lit(pct) / 100).alias("limit")
+        "campaign_id", "budget", (F.col("budget") * F.lit(pct) / 100).cast("decimal(38,10)").alias("limit")
     )
     write_events = _batch_writer(events_path)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         write_events(batch, batch_id)
-        events = spark.read.parquet(events_path).filter(F.col("batch_id") <= batch_id)
+        events = _read(spark, events_path, EVENT_SCHEMA).filter(F.col("batch_id") <= batch_id)
         earlier = _read(spark, alerts_path, ALERT_SCHEMA).filter(F.col("batch_id") < batch_id).select("campaign_id")
         open_limits = limits.join(earlier, "campaign_id", "left_anti")
-        crossed = first_crossing(events, "campaign_id", "ts", "amount", open_limits, "limit")
-        alerts = crossed.join(limits.select("campaign_id", "budget"), "campaign_id")
-        _batch_writer(alerts_path)(alerts.select("campaign_id", "crossed_at", "budget"), batch_id)
+        spent = events.groupBy("campaign_id").agg(F.sum("amount").alias("spent"))
+        alerts = open_limits.join(spent, "campaign_id").filter(F.col("spent") > F.col("limit"))
+        _batch_writer(alerts_path)(alerts.select("campaign_id", "budget", "limit"), batch_id)
 
     return _start(imp.unionByName(clk), step, checkpoint, available_now)
 
 
 def budget_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, os.path.join(out_dir, "alerts"), ALERT_SCHEMA).drop("batch_id")
+    """The campaigns with an alert and the first instant at which their spend passed the limit.
+
+    The instant comes from all spend events stored so far, so the order in which
+    they arrived does not matter.
+    """
+    alerts = _read(spark, os.path.join(out_dir, "alerts"), ALERT_SCHEMA).drop("batch_id")
+    events = _read(spark, os.path.join(out_dir, "spend_events"), EVENT_SCHEMA)
+    crossed = first_crossing(events, "campaign_id", "ts", "amount", alerts.select("campaign_id", "limit"), "limit")
+    return crossed.join(alerts.select("campaign_id", "budget"), "campaign_id").select("campaign_id", "crossed_at", "budget")

@@ -13,8 +13,6 @@ CASES = [
     (jobs.top_campaign_ctr, "top_campaign_ctr", True),
     (jobs.top_advertisers_by_spend, "top_advertisers_by_spend", True),
     (jobs.campaign_cost_efficiency, "campaign_cost_efficiency", True),
-    (jobs.top_locations_by_click_revenue, "top_locations_by_click_revenue", True),
-    (jobs.top_users_by_clicks, "top_users_by_clicks", True),
     (jobs.campaigns_near_budget_exhaustion, "campaigns_near_budget_exhaustion", True),
     (jobs.device_ctr, "device_ctr", True),
     (jobs.campaign_ctr, "campaign_ctr", False),

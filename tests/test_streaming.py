@@ -79,26 +79,18 @@ def test_hourly_windows_and_budget_alerts(spark, landing, tmp_path):
     assert 14 not in alerts and 13 not in alerts
 
 
-def test_bounded_state_matches_exact_for_timely_rows_and_drops_old_replays(spark, landing, tmp_path):
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, landing, tmp_path):
     t, root, imp, clk = landing
-    land(imp, os.path.join(root, "impressions"), 1)
+    out, ck = str(tmp_path / "a"), str(tmp_path / "ack")
+    start = lambda i, c, o, k: ST.start_budget_alerts(i, c, t.campaigns, o, k, threshold_pct=1)
+    os.makedirs(os.path.join(root, "impressions"), exist_ok=True)
     land(clk, os.path.join(root, "ad_clicks"), 1)
-    bounded = dict(late_tolerance="1 hour", click_horizon="1 day")
-    out, ck = str(tmp_path / "bt"), str(tmp_path / "btck")
-    out2, ck2 = str(tmp_path / "ba"), str(tmp_path / "back")
-    totals = lambda i, c, o, k: ST.start_campaign_totals(i, c, o, k, **bounded)
-    attribution = lambda i, c, o, k: ST.start_click_attribution(c, i, o, k, **bounded)
-    start_all(spark, root, out, ck, totals).awaitTermination()
-    start_all(spark, root, out2, ck2, attribution).awaitTermination()
-    # a replay of impression 100 and click 1000, weeks behind the watermark
-    land(imp.filter("impression_id = 100"), os.path.join(root, "impressions"), 2)
-    land(clk.filter("click_id = 1000"), os.path.join(root, "ad_clicks"), 2)
-    start_all(spark, root, out, ck, totals).awaitTermination()
-    start_all(spark, root, out2, ck2, attribution).awaitTermination()
-
-    got = {r.campaign_id: tuple(r)[1:] for r in ST.campaign_totals(spark, out).collect()}
-    assert got[10] == (2, 2, Decimal("0.7500"), Decimal("3.0000"))
-    assert got[14] == (1, 1, Decimal("0.0000"), Decimal("0.0000"))
-    clicks = sorted(r.click_id for r in ST.attributed_clicks(spark, out2).collect())
-    # click 1004 comes a minute before its impression, inside the tolerance
-    assert clicks == [1000, 1001, 1002, 1003, 1004, 1005]
+    start_all(spark, root, out, ck, start).awaitTermination()
+    assert ST.budget_alerts(spark, out).count() == 0
+    late = "impression_time >= '2024-10-10'"
+    land(imp.filter(late), os.path.join(root, "impressions"), 1)
+    start_all(spark, root, out, ck, start).awaitTermination()
+    land(imp.filter(f"NOT {late}"), os.path.join(root, "impressions"), 2)
+    start_all(spark, root, out, ck, start).awaitTermination()
+    alerts = [(r.campaign_id, r.crossed_at) for r in ST.budget_alerts(spark, out).orderBy("campaign_id").collect()]
+    assert alerts == [(10, datetime(2024, 10, 1, 0, 0)), (11, datetime(2024, 10, 31, 0, 0)), (12, datetime(2024, 10, 1, 0, 0, 5))]

@@ -13,7 +13,7 @@ EXTRA_CLICKS = """1007,108,2024-10-13 00:00:00,1.0000
 """
 
 
-def test_null_campaign_keeps_both_rules_on_separate_rows(spark):
+def test_null_campaign_is_one_row(spark):
     base = {tuple(r) for r in campaign_window_rule_gap(fixture_tables(spark)).collect()}
     t = fixture_tables(
         spark,
@@ -22,6 +22,4 @@ def test_null_campaign_keeps_both_rules_on_separate_rows(spark):
     )
     rows = [tuple(r) for r in campaign_window_rule_gap(t).collect()]
     assert {r for r in rows if r[0] is not None} == base
-    # A full join never pairs NULL keys: the strict total and the click-only
-    # total of the NULL campaign stay on two rows.
-    assert sorted(r for r in rows if r[0] is None) == [(None, 0, 2, 2), (None, 1, 0, -1)]
+    assert [r for r in rows if r[0] is None] == [(None, 1, 2, 1)]
