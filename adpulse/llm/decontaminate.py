@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.words import BARE, sequences, word_hashes
 
 SEED_WORDS = 3
-# In every stretch of so many seeds of an item, the rarest in the corpus is looked up.
+# In every stretch of so many seeds of an item, the rarest that occurs in the corpus is looked up.
 STRETCH = 5
 # Alignment scores: an equal word, another word, a missing or added one.
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -20,6 +20,7 @@ MIN_SCORE = 0.5
 # Characters of test items compared in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 TABLE_BITS = 22
+UNSEEN = np.iinfo(np.int64).max
 
 
 def item_words(text: str | None) -> np.ndarray:
@@ -119,8 +120,9 @@ def _copies_of(texts: DataFrame, ids: list, words: list[np.ndarray], min_score:
     chosen = []
     for item, own in enumerate(grams):
         often = counts[np.searchsorted(distinct, own)]
+        often[often == 0] = UNSEEN  # in no document, so it finds none
         places = {k + int(often[k:k + STRETCH].argmin()) for k in range(max(1, len(own) - STRETCH + 1))} if len(own) else ()
-        chosen += [(own[p], item, p) for p in places]
+        chosen += [(own[p], item, p) for p in places if often[p] < UNSEEN]
     columns = list(zip(*chosen)) or [(), (), ()]
     shared = spark.sparkContext.broadcast((Seeds(np.array(columns[0], np.uint64), np.array(columns[1], np.int32), np.array(columns[2], np.int32)), words, ids))
 
