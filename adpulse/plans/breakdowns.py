@@ -208,13 +208,17 @@ def hourly_device_ctr(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> Dat
 
 def advertiser_campaign_rollup(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Pairs, clicks and spend per known campaign, advertiser subtotal and grand total."""
-    per_campaign = _known(t, sum_pairs(pair_rows(t.impressions, t.clicks, window), "campaign_id"))
-    rolled = per_campaign.rollup("advertiser_id", "campaign_id").agg(
+    per_campaign = _known(t, sum_pairs(pair_rows(t.impressions, t.clicks, window), "campaign_id")).select(
+        "advertiser_id", "campaign_id", "impressions", "clicks", "impression_cost"
+    )
+    # A row without impressions, so that a window without pairs still has its total.
+    none = t.impressions.sparkSession.createDataFrame([(None, None, 0, 0, None)], per_campaign.schema)
+    rolled = per_campaign.union(none).rollup("advertiser_id", "campaign_id").agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
         F.sum("impression_cost").alias("impression_cost"),
         F.grouping_id().alias("gid"),
-    )
+    ).where("impressions > 0 OR gid = 3")
     level = F.when(F.col("gid") == 0, "campaign").when(F.col("gid") == 1, "advertiser").otherwise("total")
     return rolled.select(
         level.alias("level"),

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions import metrics as M
-from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, utc_date
-from adpulse.operators.pairs import pair_rows, windowed_click_stats
+from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, in_window, utc_date
+from adpulse.operators.pairs import pair_rows, sum_pairs, windowed_click_stats
 from adpulse.operators.ranking import count_values, value_at_rank_counted
-from adpulse.plans.audience import distinct_clicks, distinct_impressions
 from adpulse.session import materialize
 from adpulse.sources.tables import AdTables
 
@@ -49,7 +49,6 @@ def campaign_cpa_by_day(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> D
     Day spend is impression cost plus click amount of the day's pairs, the
     same amount that :func:`budget_pacing_daily` accumulates.
     """
-    from adpulse.operators.pairs import sum_pairs
     from adpulse.plans.reports import cost_columns
 
     rows = pair_rows(t.impressions, t.clicks, window, derive={"day": utc_date("impression_time")})
@@ -103,9 +102,10 @@ def campaign_spend_reconciliation(t: AdTables) -> DataFrame:
 
 def click_delays(t: AdTables) -> DataFrame:
     """Distinct clicks matched to distinct impressions, with the delay in microseconds."""
-    imps = distinct_impressions(t, None).select("impression_id", "campaign_id", "impression_time")
-    clk = distinct_clicks(t).select("impression_id", "click_id", "click_time")
-    return clk.join(imps, "impression_id").select(
+    # Replays go after the join, when only the clicked impressions are left.
+    imps = t.impressions.select("impression_id", "campaign_id", "impression_time")
+    clk = t.clicks.select("impression_id", "click_id", "click_time")
+    return clk.join(imps, "impression_id").dropDuplicates(["click_id"]).select(
         "campaign_id", (F.unix_micros("click_time") - F.unix_micros("impression_time")).alias("delay_us")
     )
 
@@ -144,14 +144,37 @@ def approx_cpc_quantiles(t: AdTables, window: ReportWindow = DEFAULT_WINDOW, acc
     Distinct windowed clicks credited to their impression's campaign; the GK
     sketch has rank error at most ``1 / accuracy`` of the clicks.
     """
-    imps = distinct_impressions(t, None).select("impression_id", "campaign_id")
+    imps = t.impressions.select("impression_id", "campaign_id")
     amounts = (
-        distinct_clicks(t, window)
+        in_window(t.clicks, "click_time", window)
         .filter(F.col("cpc_amount").isNotNull())
         .join(imps, "impression_id")
+        .dropDuplicates(["click_id"])
         .select("campaign_id", F.col("cpc_amount").cast("double").alias("cpc"))
     )
     q = amounts.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("clicks"), F.percentile_approx("cpc", [0.5, 0.95], accuracy).alias("q")
     )
     return q.select("campaign_id", "clicks", F.col("q")[0].alias("cpc_p50"), F.col("q")[1].alias("cpc_p95"))
+
+
+def campaign_budget_runout(t: AdTables, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Days that each campaign's remaining budget lasts at the window's rate of spend.
+
+    0 when the budget is used up; NULL when it is unknown or the campaign spent
+    nothing in the window.
+    """
+    spent = sum_pairs(pair_rows(t.impressions, t.clicks, window), "campaign_id")
+    spend = F.coalesce("impression_cost", F.lit(0)) + F.coalesce("click_amount", F.lit(0))
+    days = F.lit(Decimal(window.length() // timedelta(seconds=1)) / 86_400)
+    left = M.ratio(F.col("remaining_budget") * days, F.col("window_spend"), 2, "decimal(22,2)")
+    return (
+        t.campaigns.select("campaign_id", "remaining_budget").join(spent, "campaign_id", "left")
+        .withColumn("window_spend", spend.cast("decimal(23,4)"))
+        .select(
+            "campaign_id",
+            "remaining_budget",
+            "window_spend",
+            F.when(F.col("remaining_budget") <= 0, F.lit(0)).when(F.col("window_spend") > 0, left).cast("decimal(22,2)").alias("days_left"),
+        )
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.window import utc_date
-from adpulse.sources.tables import AdTables, declared
+from adpulse.sources.tables import AdTables, declared, device_of_folder
 
 DEFAULT_BUCKETS = 16
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -100,7 +100,8 @@ def layout_impressions_device_time(impressions: DataFrame, path: str) -> DataFra
         .withColumn("device_folder", device_folder())
     )
     written = write_layout(df, path, ("device_folder", "impression_date"), ("impression_time",))
-    return written.select(*[c for c in df.columns if c != "device_folder"], "device_folder")
+    # The device is read from the folder name, so filters on it skip the other folders.
+    return written.withColumn("device_type", device_of_folder()).select(*df.columns)
 
 
 def device_window_scan(table: DataFrame, device: str | None, first_day, last_day) -> DataFrame:
@@ -159,6 +160,41 @@ def layout_impressions_campaign_user(
     return spark.table(table)
 
 
+def layout_events_by_impression(t: AdTables, path: str, buckets: int | None = None) -> AdTables:
+    """Impressions and clicks in equally many buckets by impression id; returns tables that read them.
+
+    The session catalog records the buckets, so every report on the returned
+    tables joins clicks with impressions without moving either. Choose
+    ``buckets`` so that one bucket of impressions fits a task.
+    """
+    spark = t.impressions.sparkSession
+    n = buckets or bucket_count(spark)
+    written = {}
+    for name, df in (("impressions", t.impressions), ("ad_clicks", t.clicks)):
+        table = f"{name}_by_impression"
+        (
+            declared(df, name).repartition(n, "impression_id")
+            .write.mode("overwrite")
+            .option("path", os.path.join(path, name))
+            .bucketBy(n, "impression_id")
+            .sortBy("impression_id")
+            .saveAsTable(table)
+        )
+        written[name] = spark.table(table)
+    return t.with_(**written)
+
+
+def event_layout_summary(t: AdTables) -> DataFrame:
+    """Rows and distinct impression ids of both event tables."""
+    def summary(name: str) -> DataFrame:
+        # Counting per id first keeps the count within the buckets.
+        return t.table(name).groupBy("impression_id").agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), F.count("impression_id").alias("impression_ids")
+        ).select(F.lit(name).alias("table_name"), "row_count", "impression_ids")
+
+    return summary("impressions").union(summary("ad_clicks"))
+
+
 # Default layout of each table for the full rewrite.
 TABLE_LAYOUTS = {
     "impressions": layout_impressions_time_campaign,

@@ -102,17 +102,21 @@ def device_domain_violations(impressions: DataFrame) -> DataFrame:
     return impressions.filter(~stored_in_domain("device_type")).select("impression_id", "device_type")
 
 
+class DeviceDomainError(ValueError):
+    """Impressions break the device domain; the message tells where they are kept."""
+
+
 def enforce_device_domain(impressions: DataFrame, quarantine_path: str) -> int:
     """Write the rows breaking the device domain aside and fail if there are any.
 
     Returns 0 when every row is in the domain; otherwise the violating rows
-    are written to ``quarantine_path`` for review and ``ValueError`` is raised.
+    are written to ``quarantine_path`` for review and the job fails.
     """
     bad = impressions.filter(~stored_in_domain("device_type"))
     bad.write.mode("overwrite").parquet(quarantine_path)
     n = bad.sparkSession.read.parquet(quarantine_path).count()
     if n:
-        raise ValueError(f"{n} impressions break the device domain; kept at {quarantine_path}")
+        raise DeviceDomainError(f"{n} impressions break the device domain; kept at {quarantine_path}")
     return 0
 
 

@@ -1,4 +1,4 @@
-"""A per-campaign daily totals table, merged one loaded day at a time.
+"""A per-campaign daily totals table, merged by loaded days.
 
 Each load computes the totals of the UTC days it covers from distinct
 impressions and distinct clicks, and replaces exactly those days in the
@@ -10,45 +10,57 @@ them.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.window import utc_date
+from adpulse.functions.window import ReportWindow, in_window, utc_date
 from adpulse.sources.tables import AdTables
 
-TOTALS_COLUMNS = ("campaign_id", "day", "impressions", "clicks", "impression_spend", "click_spend")
 
+def daily_totals(t: AdTables, days: Sequence[date] | None = None) -> DataFrame:
+    """Totals per stored campaign id and UTC day for the given days (all days if None).
 
-def daily_totals(t: AdTables, days: list[date] | None = None) -> DataFrame:
-    """Totals per stored campaign id and UTC day for the given days (all days if None)."""
-    imps = t.impressions.withColumn("day", utc_date("impression_time"))
+    Clicks meet the impressions of these days before replays of either are
+    dropped, so other days' clicks are not compared with each other.
+    """
+    imps = t.impressions
     if days is not None:
-        imps = imps.filter(F.col("day").isin(*days))
-    imps = imps.dropDuplicates(["impression_id"]).select("impression_id", "campaign_id", "day", "impression_cost")
-    clicks = (
-        t.clicks.dropDuplicates(["click_id"])
-        .groupBy("impression_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("cpc_amount").alias("amount"))
+        imps = in_window(imps, "impression_time", ReportWindow.of(min(days), max(days) + timedelta(days=1)))
+    imps = imps.select("impression_id", "campaign_id", utc_date("impression_time").alias("day"), "impression_cost")
+    if days is not None:
+        imps = imps.where(F.col("day").isin(*days))
+    per_impression = (
+        imps.join(t.clicks.select("impression_id", "click_id", "cpc_amount"), "impression_id", "left")
+        .dropDuplicates(["impression_id", "click_id"])
+        .groupBy("impression_id", "campaign_id", "day", "impression_cost")
+        .agg(F.count("click_id").alias("n"), F.sum("cpc_amount").alias("amount"))
     )
-    return (
-        imps.join(clicks, "impression_id", "left")
-        .groupBy("campaign_id", "day")
-        .agg(
-            F.count(F.lit(1)).alias("impressions"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("clicks"),
-            F.coalesce(F.sum("impression_cost"), F.lit(0)).cast("decimal(22,4)").alias("impression_spend"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,4)").alias("click_spend"),
-        )
+    return per_impression.groupBy("campaign_id", "day").agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.sum("n").alias("clicks"),
+        F.coalesce(F.sum("impression_cost"), F.lit(0)).cast("decimal(22,4)").alias("impression_spend"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,4)").alias("click_spend"),
     )
 
 
-def merge_days(t: AdTables, table_path: str, days: list[date] | None = None) -> None:
-    """Merge the totals of ``days`` into the table at ``table_path``, replacing those days."""
+def merge_days(t: AdTables, table_path: str, days: Sequence[date] | None = None) -> None:
+    """Merge the totals of ``days`` into the table at ``table_path``, replacing those days.
+
+    A given day also gets a row without impressions, which :func:`read_totals`
+    leaves out: it replaces the earlier rows of a day that has become empty.
+    """
+    if days is not None and not days:
+        return
+    totals = daily_totals(t, days)
+    if days is not None:
+        empty = t.impressions.sparkSession.createDataFrame([(None, day, 0, 0, Decimal(0), Decimal(0)) for day in days], totals.schema)
+        totals = totals.union(empty)
     (
-        daily_totals(t, days)
-        .write.mode("overwrite")
+        totals.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table_path)
@@ -56,12 +68,6 @@ def merge_days(t: AdTables, table_path: str, days: list[date] | None = None) ->
 
 
 def read_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    df = spark.read.parquet(table_path)
-    return df.select(
-        "campaign_id",
-        F.col("day").cast("date").alias("day"),
-        F.col("impressions").cast("bigint"),
-        F.col("clicks").cast("bigint"),
-        "impression_spend",
-        "click_spend",
+    return spark.read.parquet(table_path).where("impressions > 0").select(
+        "campaign_id", F.col("day").cast("date").alias("day"), "impressions", "clicks", "impression_spend", "click_spend"
     )

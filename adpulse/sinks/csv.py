@@ -2,38 +2,35 @@
 
 UTF-8 without byte-order mark, a header row, comma separated, CRLF line
 ends, fields quoted only when they hold a comma, quote or line break, inner
-quotes doubled, NULL as an empty field and leading or trailing spaces kept.
-Spark's defaults differ (it trims spaces and escapes with a backslash), hence
-the explicit options.
+quotes doubled, NULL as an empty field, and all text kept as it is. Spark's own
+CSV writer changes line breaks inside fields, so the lines are built here and
+written as text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\r\n",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "dateFormat": "yyyy-MM-dd",
-}
-
-
-def sink_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as CSV under the folder ``path``, replacing earlier output.
-
-    With ``single_file`` the rows, in their sorted order, go to one part
-    file; reports are bounded by the size of a dimension table, so this
-    stays small. Pass ``False`` for large exports, which are then written by
-    every task in parallel.
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _field(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[",\r\n]'), quoted).otherwise(text), F.lit(""))
+
+
+def _line(fields: list[Column]) -> Column:
+    return F.concat_ws(",", *[_field(f) for f in fields])
+
+
+def sink_csv(df: DataFrame, path: str) -> None:
+    """Write ``df``, in its order, as one CSV file in the folder ``path``, replacing earlier output.
+
+    A report has at most a row for each campaign, advertiser or location, so one
+    task writes it.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows = df.select(F.monotonically_increasing_id().alias("place"), _line([F.col(f"`{c}`").cast("string") for c in df.columns]).alias("value"))
+    header = df.sparkSession.range(1).select(F.lit(-1).cast("long").alias("place"), _line([F.lit(c) for c in df.columns]).alias("value"))
+    (
+        header.union(rows).repartition(1).sortWithinPartitions("place").select("value")
+        .write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    )

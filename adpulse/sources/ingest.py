@@ -39,11 +39,17 @@ def _write_by_day(df: DataFrame, ts: str, day: str, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _store_counts(spark: SparkSession, path: str, counts: dict[str, int]) -> dict[str, int]:
+    spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts)).write.mode("overwrite").parquet(path)
+    return counts
+
+
 def ingest_impressions(raw: DataFrame, out_dir: str) -> IngestResult:
     """Clean impressions: one copy per row, device type normalized, odd devices quarantined.
 
-    Writes ``<out_dir>/impressions`` (by ``impression_date``) and
-    ``<out_dir>/impressions_quarantine`` (rows with their raw device type).
+    Writes ``<out_dir>/impressions`` (by ``impression_date``),
+    ``<out_dir>/impressions_quarantine`` (rows with their raw device type) and
+    ``<out_dir>/impressions_counts`` (rows read, dropped, quarantined and kept).
     """
     typed = conform(raw, "impressions")
     distinct = typed.dropDuplicates()
@@ -63,18 +69,21 @@ def ingest_impressions(raw: DataFrame, out_dir: str) -> IngestResult:
     quarantined = raw.sparkSession.read.parquet(quarantine_path)
     read, kept, quar = typed.count(), clean.count(), quarantined.count()
     counts = {"rows_read": read, "replays_dropped": read - kept - quar, "quarantined": quar, "kept": kept}
+    _store_counts(raw.sparkSession, os.path.join(out_dir, "impressions_counts"), counts)
     return IngestResult(declared(clean, "impressions"), counts, quarantined)
 
 
 def ingest_ad_clicks(raw: DataFrame, out_dir: str) -> IngestResult:
     """Clean clicks: one copy per row; everything else passes unchanged.
 
-    Writes ``<out_dir>/ad_clicks`` stored by ``click_date``.
+    Writes ``<out_dir>/ad_clicks`` stored by ``click_date`` and
+    ``<out_dir>/ad_clicks_counts`` (rows read, dropped and kept).
     """
     typed = conform(raw, "ad_clicks")
     clean = _write_by_day(typed.dropDuplicates(), "click_time", "click_date", os.path.join(out_dir, "ad_clicks"))
     read, kept = typed.count(), clean.count()
-    return IngestResult(declared(clean, "ad_clicks"), {"rows_read": read, "replays_dropped": read - kept, "kept": kept})
+    counts = {"rows_read": read, "replays_dropped": read - kept, "kept": kept}
+    return IngestResult(declared(clean, "ad_clicks"), _store_counts(raw.sparkSession, os.path.join(out_dir, "ad_clicks_counts"), counts))
 
 
 DIMENSIONS = ("advertisers", "campaigns", "locations", "users")
@@ -107,7 +116,7 @@ def ingest_dimensions(spark: SparkSession, location: str, out_dir: str, strict:
     """
     checks, rejected = [], []
     for name in DIMENSIONS:
-        df = conform(spark.read.parquet(table_path(location, name)), name)
+        df = conform(spark.read.parquet(table_path(spark, location, name)), name)
         row = key_check(df, name).first()
         checks.append(tuple(row))
         if row.null_keys or row.duplicate_keys:

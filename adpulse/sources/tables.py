@@ -1,12 +1,11 @@
-"""Declared schemas of the six ad tables and the scan that applies them."""
+"""Declared schemas of the ad tables and the scan that applies them."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -24,9 +23,11 @@ SCHEMAS: dict[str, str] = {
         "impression_cost DECIMAL(12,4), device_type STRING"
     ),
     "ad_clicks": "click_id BIGINT, impression_id BIGINT, click_time TIMESTAMP, cpc_amount DECIMAL(12,4)",
+    "impression_locations": "impression_id BIGINT, location_id BIGINT",
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+# The tables of the core model; impression_locations is read only by jobs on where ads were served.
+TABLE_NAMES = tuple(SCHEMAS)[:6]
 
 # Columns a table may lack; the reports that need them fail on their own.
 OPTIONAL_COLUMNS = {"impressions": ("device_type",)}
@@ -35,20 +36,25 @@ OPTIONAL_COLUMNS = {"impressions": ("device_type",)}
 LAYOUT_COLUMNS = {"impressions": ("impression_date",), "ad_clicks": ("click_date",)}
 
 
+def device_of_folder() -> Column:
+    """The stored device type that a ``device_folder`` of the device layout stands for.
+
+    It reads the folder name alone, so a filter on it skips the other folders.
+    """
+    return F.when(F.col("device_folder") != "null", F.expr("substring(device_folder, 2)"))
+
+
 @lru_cache(maxsize=None)
 def schema_of(name: str) -> StructType:
     return _parse_datatype_string(SCHEMAS[name])
 
 
-def table_path(location: str, name: str) -> str:
-    """``<location>/<name>.parquet`` when present, else ``<location>/<name>``."""
-    with_suffix = f"{location.rstrip('/')}/{name}.parquet"
-    if "://" in location and not location.startswith("file:"):
-        return with_suffix
-    local = with_suffix[len("file:"):] if with_suffix.startswith("file:") else with_suffix
-    if os.path.exists(local):
-        return with_suffix
-    return f"{location.rstrip('/')}/{name}"
+def table_path(spark: SparkSession, location: str, name: str) -> str:
+    """``<location>/<name>.parquet`` when present, else ``<location>/<name>``, on any file system."""
+    folder = f"{location.rstrip('/')}/{name}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{folder}.parquet" if files.exists(path) else folder
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -68,7 +74,10 @@ def conform(df: DataFrame, name: str) -> DataFrame:
                 continue
             raise ValueError(f"table {name} has no column {field.name}")
         wanted.append(field.name)
-        if stored[field.name] == field.dataType:
+        if field.name == "device_type" and "device_folder" in stored:
+            exprs.append(device_of_folder().alias(field.name))
+            changed = True
+        elif stored[field.name] == field.dataType:
             exprs.append(field.name)
         else:
             exprs.append(F.col(field.name).cast(field.dataType).alias(field.name))
@@ -89,7 +98,7 @@ def declared(df: DataFrame, name: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
     """Read one ad table stored under ``location`` and apply its declared types."""
-    return conform(spark.read.format(fmt).load(table_path(location, name)), name)
+    return conform(spark.read.format(fmt).load(table_path(spark, location, name)), name)
 
 
 class AdTables:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 from decimal import Decimal
 
@@ -12,16 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators.crossing import first_crossing
-from adpulse.sources.tables import schema_of
+from adpulse.sources.tables import schema_of, table_path
 
 
-def stream_path(location: str, name: str) -> str:
-    """Landing folder of a table's files: ``<location>/<name>/``, or a pattern
-    matching the single file ``<location>/<name>.parquet``."""
-    folder = os.path.join(location, name)
-    if "://" in location or os.path.isdir(folder) or not glob.glob(folder + ".parquet"):
-        return folder
-    return f"{folder}.parq[u]et"
+def stream_path(spark: SparkSession, location: str, name: str) -> str:
+    """The files that a batch job reads too; a stream takes a single file only by a pattern."""
+    path = table_path(spark, location, name)
+    return path.removesuffix(".parquet") + ".parq[u]et" if path.endswith(".parquet") else path
 
 
 def read_stream(spark: SparkSession, name: str, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,7 +28,7 @@ def read_stream(spark: SparkSession, name: str, location: str, files_per_batch:
     reader = spark.readStream.schema(schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(location, name))
+    return reader.parquet(stream_path(spark, location, name))
 
 
 def distinct_impressions(impressions: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def test_csv_bytes_match_python_csv_writer(spark, tmp_path):
     t = fixture_tables(spark, campaigns=odd)
     report = R.campaign_cost_efficiency(t)
     sink_csv(report, str(tmp_path / "q3.csv"))
-    got = read_part(str(tmp_path / "q3.csv"), ".csv")
+    got = read_part(str(tmp_path / "q3.csv"), ".txt")
     want = io.StringIO()
     w = csv.writer(want)
     w.writerow(report.columns)
@@ -42,7 +42,7 @@ def test_empty_report_keeps_header(spark, tmp_path):
 
     t = fixture_tables(spark)
     sink_csv(R.top_campaign_ctr(t, ReportWindow.of("2024-10-05", "2024-10-05")), str(tmp_path / "e.csv"))
-    assert read_part(str(tmp_path / "e.csv"), ".csv") == b"campaign_id,campaign_name,impressions,clicks,ctr_pct\r\n"
+    assert read_part(str(tmp_path / "e.csv"), ".txt") == b"campaign_id,campaign_name,impressions,clicks,ctr_pct\r\n"
 
 
 def test_suite_exports_all_reports(spark, tmp_path):
@@ -64,12 +64,12 @@ def test_suite_exports_all_reports(spark, tmp_path):
 def test_failed_report_is_recorded_and_keeps_old_csv(spark, tmp_path):
     out = str(tmp_path / "out")
     export_report_suite(fixture_tables(spark), out)
-    before = read_part(os.path.join(out, "q7_device_ctr_optional.csv"), ".csv")
+    before = read_part(os.path.join(out, "q7_device_ctr_optional.csv"), ".txt")
     status = {r.report_name: r for r in export_report_suite(fixture_tables(spark, drop_device=True), out).collect()}
     assert status["q7_device_ctr_optional"].status == "error"
     assert status["q7_device_ctr_optional"].row_count is None and status["q7_device_ctr_optional"].error
     assert all(status[n].status == "ok" for n in list(R.REPORTS)[:6])
-    assert read_part(os.path.join(out, "q7_device_ctr_optional.csv"), ".csv") == before
+    assert read_part(os.path.join(out, "q7_device_ctr_optional.csv"), ".txt") == before
     doc = json.loads(read_part(os.path.join(out, "analytics_report.json"), ".txt"))
     assert set(doc["queries"]["q7_device_ctr_optional"]) == {"status", "error"}
 
@@ -83,3 +83,12 @@ def test_json_rows_and_script(spark, tmp_path):
     status = run_report_script(t, printer=printed.append).collect()
     assert [r.report_name for r in status] == list(R.REPORTS)[:6]
     assert printed[0] == "q1_top_campaign_ctr: 4 rows"
+
+
+def test_line_breaks_inside_fields_stay_as_they_are(spark, tmp_path):
+    # made-up texts with every kind of line break
+    rows = [(1, "a\nb"), (2, "a\rb"), (3, "a\r\nb"), (4, ""), (5, None)]
+    sink_csv(spark.createDataFrame(rows, "n int, text string").orderBy("n"), str(tmp_path / "breaks.csv"))
+    want = io.StringIO()
+    csv.writer(want).writerows([("n", "text"), *rows])
+    assert read_part(str(tmp_path / "breaks.csv"), ".txt") == want.getvalue().encode()
