@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.tables import stored
@@ -14,6 +15,16 @@ from adpulse.session import materialize
 DRAWS = 2
 
 
+def drop_unused_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so only once the garbage collector has run where the plans are held,
+    by default every half hour; rounds of small jobs would fill the disks before.
+    """
+    gc.collect()
+    spark._jvm.java.lang.System.gc()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes of ``links`` (a, b).
 
@@ -22,6 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of the longest path. Neighbours are never gathered in one
     place, so a node may have any number of them.
     """
+    spark = links.sparkSession
     edges = materialize(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
@@ -33,9 +45,10 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select("b", "b")
             ).distinct()
         before = state
+        drop_unused_shuffles(spark)
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
         edges = materialize(
@@ -78,27 +91,31 @@ def linked_components(
     )
     if following:
         first = first.union(shared.select("node", "info", F.explode("next"))).distinct()
-    links = materialize(verify(first.select(
+    groups = connected_components(verify(first.select(
         F.col("node").alias("a"), F.col("other.node").alias("b"), F.col("info").alias("info_a"), F.col("other.info").alias("info_b")
     )))
 
-    def between_groups(keys: DataFrame) -> DataFrame:
+    def joined(links: DataFrame) -> DataFrame:
+        """The groups once ``links`` join some of them; each old group enters as links to its smallest node."""
+        return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+    def between_groups(keys: DataFrame, turn: int) -> DataFrame:
         """The keys that different groups share, each with one of its rows, drawn at random, as ``main``."""
-        draw = F.struct(F.xxhash64("node", "key", F.lit(links.count())).alias("draw"), "node", "info", "component")
-        grouped = keys.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        draw = F.struct(F.xxhash64("node", "key", F.lit(turn)).alias("draw"), "node", "info", "component")
+        grouped = keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         return stored(
             grouped.withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key), "main": F.min(draw).over(key)})
             .where("low < high").select("key", "node", "info", "component", "main"),
             "keys-between-groups",
         )
 
-    apart = between_groups(shared.where(F.col("n") > following + 1).select("key", "node", "info"))
-    for _ in range(DRAWS):
+    apart = between_groups(shared.where(F.col("n") > following + 1).select("key", "node", "info"), 0)
+    for turn in range(DRAWS):
         drawn = apart.where((F.col("component") != F.col("main.component")) & near(F.col("info"), F.col("main.info"))).select(
             F.col("node").alias("a"), F.col("main.node").alias("b"), F.col("info").alias("info_a"), F.col("main.info").alias("info_b")
         )
-        links = materialize(links.union(verify(drawn.distinct())))
-        apart = between_groups(apart.select("key", "node", "info"))
+        groups = joined(verify(drawn.distinct()))
+        apart = between_groups(apart.select("key", "node", "info"), turn + 1)
 
     # Most rows of a common key are in its main row's group; only the others are joined with all rows.
     one = apart.where("component <> main.component").select("key", F.struct("node", "info").alias("x"), F.col("component").alias("component_x"))
@@ -110,7 +127,7 @@ def linked_components(
         .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.count(F.lit(1)).alias("common"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.info").alias("info_a"), F.col("y.info").alias("info_b"), "common")
     )
-    return connected_components(links.union(verify(rest if enough is None else rest.where(enough))))
+    return joined(verify(rest if enough is None else rest.where(enough)))
 
 
 class IdFilter:
