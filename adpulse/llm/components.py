@@ -84,6 +84,7 @@ def linked_components(
     if following:
         shared = shared.withColumn("next", F.filter("next", lambda x: (x["node"] != F.col("node")) & near(F.col("info"), x["info"])))
     shared = stored(shared, "shared-keys")
+    drop_unused_shuffles(members.sparkSession)
     first = (
         shared.where((F.col("node") != F.col("first.node")) & near(F.col("info"), F.col("first.info")))
         .groupBy("node", "info", "first").agg(F.count(F.lit(1)).alias("common"))
