@@ -29,6 +29,17 @@ PLAIN = (_mask(SPACES), re.compile(rb"[ \t-\r]"))
 #: All ASCII but letters and digits parts words.
 BARE = (_mask(bytes(c for c in range(128) if not chr(c).isalnum())), re.compile(rb"[^0-9A-Za-z\x80-\xff]"))
 
+# Thai to Tibetan, Myanmar, Khmer, and Chinese and Japanese characters and marks.
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3000-\u312f\u31a0-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
+
+def spaced(text: str) -> str:
+    """``text`` with spaces around each character of scripts that put none between words.
+
+    Each such character then counts as a word. Line breaks stay where they are.
+    """
+    return text if text.isascii() else _UNSPACED.sub(r" \1 ", text)
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of ``h`` over all bits."""
