@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 from adpulse.llm.words import BARE, sequences, word_hashes
 
 SEED_WORDS = 3
-# In every stretch of so many seeds of an item, the rarest that occurs in the corpus is looked up.
-STRETCH = 5
 # Alignment scores: an equal word, another word, a missing or added one.
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.5
 # Characters of test items compared in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 TABLE_BITS = 22
-UNSEEN = np.iinfo(np.int64).max
 
 
 def item_words(text: str | None) -> np.ndarray:
@@ -73,12 +70,11 @@ def alignment(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
 def find_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """doc_id, item_id, score and end_word for each test item that a document copies.
 
-    In every stretch of an item its rarest three-word sequence, by count over all
-    documents, seeds the comparison. Around each seed that a document shares, the
-    item is aligned with the text; it counts as copied when the score reaches
-    ``min_score`` of that of a full copy, which leaves room for changed, missing
-    and added words. end_word is the word of the document where the best
-    alignment ends.
+    Around every three-word sequence that a document shares with an item, the two
+    are aligned; the item counts as copied when the score reaches ``min_score`` of
+    that of a full copy, which leaves room for changed, missing and added words.
+    A copy of which no three words in a row are left is not found. end_word is the
+    word of the document where the best alignment ends.
 
     Items are compared in blocks of bounded size, one pass over the documents
     each. Null texts, and items of fewer than three words, match nothing. Rows of
@@ -100,31 +96,9 @@ def find_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
 def _copies_of(texts: DataFrame, ids: list, words: list[np.ndarray], min_score: float, item_kind: str) -> DataFrame:
     spark = texts.sparkSession
     grams = [sequences(w, SEED_WORDS) if len(w) >= SEED_WORDS else w[:0] for w in words]
-    distinct = np.unique(np.concatenate([*grams, np.empty(0, np.uint64)]))
-    every = spark.sparkContext.broadcast(Seeds(distinct, np.zeros(len(distinct), np.int32), np.zeros(len(distinct), np.int32)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = every.value
-        totals = np.zeros(len(seeds.grams), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                own = sequences(item_words(text.as_py()), SEED_WORDS)
-                np.add.at(totals, np.searchsorted(seeds.grams, own[seeds.positions(own)]), 1)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["seed", "n"])
-
-    counts = np.zeros(len(distinct), np.int64)
-    rows = texts.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-    counts[rows["seed"].to_numpy(np.intp)] = rows["n"]
-
-    chosen = []
-    for item, own in enumerate(grams):
-        often = counts[np.searchsorted(distinct, own)]
-        often[often == 0] = UNSEEN  # in no document, so it finds none
-        places = {k + int(often[k:k + STRETCH].argmin()) for k in range(max(1, len(own) - STRETCH + 1))} if len(own) else ()
-        chosen += [(own[p], item, p) for p in places if often[p] < UNSEEN]
-    columns = list(zip(*chosen)) or [(), (), ()]
-    shared = spark.sparkContext.broadcast((Seeds(np.array(columns[0], np.uint64), np.array(columns[1], np.int32), np.array(columns[2], np.int32)), words, ids))
+    items = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])
+    places = np.concatenate([np.empty(0, np.int32), *(np.arange(len(g), dtype=np.int32) for g in grams)])
+    shared = spark.sparkContext.broadcast((Seeds(np.concatenate([np.empty(0, np.uint64), *grams]), items, places), words, ids))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, words, ids = shared.value
@@ -140,7 +114,10 @@ def _copies_of(texts: DataFrame, ids: list, words: list[np.ndarray], min_score:
                         continue
                     tried.add((item, area))
                     low = max(0, (area - 1) * size)
-                    score, end = alignment(words[item], own[low:(area + 3) * size])
+                    near = own[low:(area + 3) * size]
+                    if np.isin(words[item], near).sum() < min_score * size:
+                        continue  # too few words in common for the score, in any order
+                    score, end = alignment(words[item], near)
                     if score >= min_score:
                         best[item] = max(best.get(item, (0.0, 0)), (score, low + end))
                 rows += [(k, ids[item], *found) for item, found in best.items()]

@@ -18,3 +18,12 @@ def test_whole_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (5, 4), (5, 5), (12, 0)]
     assert find_copies(table[0].limit(0), table[1]).count() == 0
     assert find_copies(table[0], table[1].limit(0)).count() == 0
+
+
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    draw = random.Random(3)
+    items = [draw.choices([f"term{k}" for k in range(2000)], k=30) for _ in range(10)]
+    edited = [[w if k % 7 else "changed" for k, w in enumerate(i)] for i in items]
+    docs = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(items + edited)], "doc_id long, text string")
+    found = find_copies(docs, spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k % 10) for k in range(20)]
