@@ -15,6 +15,8 @@ SEED_WORDS = 3
 # Alignment scores: an equal word, another word, a missing or added one.
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.5
+# A passage that scores as much as so many unchanged words counts, however long its item is.
+PASSAGE_WORDS = 30
 # Characters of test items compared in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 TABLE_BITS = 22
@@ -73,8 +75,9 @@ def find_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     Around every three-word sequence that a document shares with an item, the two
     are aligned; the item counts as copied when the score reaches ``min_score`` of
     that of a full copy, which leaves room for changed, missing and added words.
-    A copy of which no three words in a row are left is not found. end_word is the
-    word of the document where the best alignment ends.
+    Of a long item, a passage that scores as much as PASSAGE_WORDS unchanged words
+    is enough. A copy of which no three words in a row are left is not found.
+    end_word is the word of the document where the best alignment ends.
 
     Items are compared in blocks of bounded size, one pass over the documents
     each. Null texts, and items of fewer than three words, match nothing. Rows of
@@ -115,10 +118,11 @@ def _copies_of(texts: DataFrame, ids: list, words: list[np.ndarray], min_score:
                     tried.add((item, area))
                     low = max(0, (area - 1) * size)
                     near = own[low:(area + 3) * size]
-                    if np.isin(words[item], near).sum() < min_score * size:
+                    enough = min(min_score, PASSAGE_WORDS / size)
+                    if np.isin(words[item], near).sum() < enough * size:
                         continue  # too few words in common for the score, in any order
                     score, end = alignment(words[item], near)
-                    if score >= min_score:
+                    if score >= enough:
                         best[item] = max(best.get(item, (0.0, 0)), (score, low + end))
                 rows += [(k, ids[item], *found) for item, found in best.items()]
             source, item, score, end = zip(*rows) if rows else ((),) * 4

@@ -27,3 +27,15 @@ def test_edited_copies_are_found_beside_exact_ones(spark):
     docs = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(items + edited)], "doc_id long, text string")
     found = find_copies(docs, spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k % 10) for k in range(20)]
+
+
+def test_a_passage_of_a_long_item_is_found(spark):
+    draw = random.Random(4)
+    words = [f"term{k}" for k in range(2000)]
+    item, around = draw.choices(words, k=250), draw.choices(words, k=100)
+    docs = [around + item[70:170] + around, around + item[70:85] + around]
+    found = find_copies(
+        spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"),
+    ).collect()
+    assert [r.doc_id for r in found] == [0] and 0.39 < found[0].score < 0.42
