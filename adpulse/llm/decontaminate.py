@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.words import BARE, sequences, word_hashes
+from adpulse.llm.words import BARE, sequences, spaced, word_hashes
 
 SEED_WORDS = 3
 # Alignment scores: an equal word, another word, a missing or added one.
@@ -23,8 +24,11 @@ TABLE_BITS = 22
 
 
 def item_words(text: str | None) -> np.ndarray:
-    """The word hashes of a text; case and marks do not count."""
-    return word_hashes((text or "").encode("utf-8", "replace"), BARE)[0]
+    """The word hashes of a text; case and marks do not count.
+
+    In scripts without spaces each character is a word.
+    """
+    return word_hashes(spaced(text or "").encode("utf-8", "replace"), BARE)[0]
 
 
 class Seeds:
@@ -80,7 +84,8 @@ def find_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     end_word is the word of the document where the best alignment ends.
 
     Items are compared in blocks of bounded size, one pass over the documents
-    each. Null texts, and items of fewer than three words, match nothing. Rows of
+    each. An item of one or two words is found where it stands whole. Null
+    texts, and items without words, match nothing. Rows of
     ``docs`` that share a doc_id are reported once per item with their best score.
     """
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
@@ -98,7 +103,8 @@ def find_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
 
 def _copies_of(texts: DataFrame, ids: list, words: list[np.ndarray], min_score: float, item_kind: str) -> DataFrame:
     spark = texts.sparkSession
-    grams = [sequences(w, SEED_WORDS) if len(w) >= SEED_WORDS else w[:0] for w in words]
+    grams = [sequences(w, SEED_WORDS) for w in words]
+    lengths = sorted({min(len(w), SEED_WORDS) for w in words if len(w)})
     items = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])
     places = np.concatenate([np.empty(0, np.int32), *(np.arange(len(g), dtype=np.int32) for g in grams)])
     shared = spark.sparkContext.broadcast((Seeds(np.concatenate([np.empty(0, np.uint64), *grams]), items, places), words, ids))
@@ -110,7 +116,7 @@ def _copies_of(texts: DataFrame, ids: list, words: list[np.ndarray], min_score:
             for k, text in enumerate(batch.column(1)):
                 own = item_words(text.as_py())
                 tried, best = set(), {}
-                for item, begin in seeds.hits(sequences(own, SEED_WORDS)):
+                for item, begin in chain.from_iterable(seeds.hits(sequences(own, n)) for n in lengths):
                     size = len(words[item])
                     area = begin // size  # seeds of one copy begin near each other
                     if (item, area) in tried:

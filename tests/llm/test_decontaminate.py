@@ -39,3 +39,10 @@ def test_a_passage_of_a_long_item_is_found(spark):
         spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"),
     ).collect()
     assert [r.doc_id for r in found] == [0] and 0.39 < found[0].score < 0.42
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Quadratic reciprocity"), (2, "水在标准大气压下的沸点是多少度"), (3, "น้ำเดือดที่อุณหภูมิเท่าไร"), (4, "沸点")]
+    docs = [(1, "a law of quadratic reciprocity."), (2, f"问题：{items[1][1]}？答案"), (3, f"ถาม {items[2][1]} ตอบ"), (4, "quadratic forms, reciprocity"), (5, "今天天气很好")]
+    found = find_copies(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2), (2, 4), (3, 3)]
