@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from adpulse.llm.tables import stored
 
 PAGES_PER_ARCHIVE = 1_000
+# Archives for the pages without an id.
+UNNUMBERED_ARCHIVES = 4_096
 # Bytes of an archive under one lowest node, and children of each node above.
 RANGE_BYTES = 1 << 16
 FANOUT_BITS = 4
@@ -18,7 +20,7 @@ def warc_records(pages: DataFrame, per_archive: int = PAGES_PER_ARCHIVE) -> Data
 
     An archive holds the pages of ``per_archive`` ids in the order of page_id, url
     and html, one after another. A null URL or page body is written as empty; pages
-    without an id share one archive of number -1.
+    without an id are dealt by url and html over archives with numbers below 0.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     head = F.concat(
@@ -27,9 +29,10 @@ def warc_records(pages: DataFrame, per_archive: int = PAGES_PER_ARCHIVE) -> Data
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     )
     record = F.concat(F.encode(head, "utf-8"), body, F.encode(F.lit("\r\n\r\n"), "utf-8"))
+    unnumbered = -1 - F.pmod(F.xxhash64("url", "html"), F.lit(UNNUMBERED_ARCHIVES))
     before = Window.partitionBy("archive").orderBy("page_id", "url", "record").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        pages.select("page_id", "url", record.alias("record"), F.coalesce(F.floor(F.col("page_id") / per_archive), F.lit(-1)).alias("archive"))
+        pages.select("page_id", "url", record.alias("record"), F.coalesce(F.floor(F.col("page_id") / per_archive), unnumbered).alias("archive"))
         .withColumn("offset", F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0)))
         .select("archive", "offset", "record")
     )

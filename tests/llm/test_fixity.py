@@ -16,3 +16,9 @@ def test_every_damaged_record_is_located(spark):
     assert sorted((r.archive, r.offset, r.damage) for r in found) == [(0, 0, "changed"), (2, last, "missing")]
     assert [r.damage for r in audit_replicas(other.where("archive = 2"), records.where("archive = 2")).collect()] == ["extra"]
     assert audit_replicas(records.limit(0), records.limit(0)).count() == 0
+
+
+def test_pages_without_an_id_are_spread_over_archives(spark):
+    pages = spark.createDataFrame([(None, f"http://a/{k}", "text") for k in range(500)], "page_id long, url string, html string")
+    sizes = [r["count"] for r in warc_records(pages).groupBy("archive").count().collect()]
+    assert sum(sizes) == 500 and max(sizes) < 20
