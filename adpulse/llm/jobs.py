@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontaminate, language, line_dedup, packing, secrets, shingle_join, token_shards, url_filter, vector_search
+from adpulse.llm import decontaminate, language, line_dedup, packing, secrets, shingle_join, source_mix, token_shards, url_filter, vector_search
 from adpulse.llm.tables import read_table
 
 URL_RULES = {
@@ -70,3 +70,8 @@ def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that documents contain, whole or edited."""
     docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     return decontaminate.find_copies(docs, items)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document gives to a mix of the sources at their target weights."""
+    return source_mix.mix_sources(read_table(spark, tables_dir, "documents"))
