@@ -15,9 +15,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.plans import any_window as W
 from adpulse.plans import audience as A
 from adpulse.plans import breakdowns as B
 from adpulse.plans import budget as G
+from adpulse.plans import invalid_traffic as V
 from adpulse.plans import layouts as L
 from adpulse.plans import placement as P
 from adpulse.plans import quality as Q
@@ -27,6 +29,7 @@ from adpulse.plans import upsert as U
 from adpulse.session import configure, job_dir
 from adpulse.sinks.csv import sink_csv
 from adpulse.sources import ingest as I
+from adpulse.sources import normalized as N
 from adpulse.streaming import jobs as ST
 from adpulse.sources.tables import AdTables, load_tables, table_path
 
@@ -410,3 +413,20 @@ def campaign_exposure_response(spark: SparkSession, tables_dir: str, **options)
 
 def campaign_budget_runout(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     return G.campaign_budget_runout(tables(spark, tables_dir), **options)
+
+
+def load_normalized_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw tables with their references enforced; returns the counts of each table."""
+    return N.load_normalized_schema(tables(spark, tables_dir), out_dir or job_dir(spark, "normalized"))
+
+
+def invalid_click_traffic(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return V.invalid_click_traffic(tables(spark, tables_dir), **options)
+
+
+def campaign_totals_any_window(spark: SparkSession, tables_dir: str, out_dir: str | None = None, windows=None) -> DataFrame:
+    """Campaign totals of ``windows`` (pairs of dates), by default the 7 and 30 days up to each day."""
+    t = tables(spark, tables_dir)
+    summary = W.store_pair_summary(t, out_dir or job_dir(spark, "pair_summary"))
+    asked = W.trailing_windows(summary) if windows is None else W.windows_of(spark, windows)
+    return W.campaign_totals(summary, t.campaigns, asked)

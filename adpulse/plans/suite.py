@@ -3,8 +3,8 @@
 Each report is materialized (persisted and counted) before anything is
 written, so a report that fails, while its plan is built or while it runs,
 is recorded as an error and leaves its earlier CSV untouched; the others
-still run. Outputs: ``<out>/<report>.csv/`` per report and
-``<out>/analytics_report.json/`` holding the one-line summary document.
+still run. Outputs: ``<out>/<report>.csv`` per report and the one-line summary
+document ``<out>/analytics_report.json``.
 """
 
 from __future__ import annotations
@@ -33,11 +33,14 @@ def run_reports(t: AdTables, window: ReportWindow, names=tuple(REPORTS)) -> list
     outcomes = []
     t = t.sharing()
     for name in names:
+        df = None
         try:
             df = REPORTS[name](t, window).persist(StorageLevel.MEMORY_AND_DISK)
             df.count()
             outcomes.append(ReportOutcome(name, df=df))
         except Exception as exc:  # any failure of one report is recorded, the rest go on
+            if df is not None:
+                df.unpersist()
             outcomes.append(ReportOutcome(name, error=f"{type(exc).__name__}: {exc}"))
     t.release()
     return outcomes
@@ -52,6 +55,7 @@ def export_report_suite(t: AdTables, out_dir: str, window: ReportWindow = DEFAUL
             try:
                 sink_csv(o.df, os.path.join(out_dir, f"{o.name}.csv"))
             except Exception as exc:  # a failed write is recorded like a failed report
+                o.df.unpersist()
                 o.df, o.error = None, f"{type(exc).__name__}: {exc}"
     summary = summary_rows(spark, outcomes, window).persist(StorageLevel.MEMORY_AND_DISK)
     sink_json_report(summary, os.path.join(out_dir, "analytics_report.json"))

@@ -50,15 +50,22 @@ def daily_totals(t: AdTables, days: Sequence[date] | None = None) -> DataFrame:
 def merge_days(t: AdTables, table_path: str, days: Sequence[date] | None = None) -> None:
     """Merge the totals of ``days`` into the table at ``table_path``, replacing those days.
 
-    A given day also gets a row without impressions, which :func:`read_totals`
-    leaves out: it replaces the earlier rows of a day that has become empty.
+    Without ``days`` all days of the data and of the table are replaced. A day that
+    has become empty gets a row without impressions in place of its earlier rows;
+    :func:`read_totals` leaves it out.
     """
     if days is not None and not days:
         return
     totals = daily_totals(t, days)
-    if days is not None:
-        empty = t.impressions.sparkSession.createDataFrame([(None, day, 0, 0, Decimal(0), Decimal(0)) for day in days], totals.schema)
-        totals = totals.union(empty)
+    spark = t.impressions.sparkSession
+    if days is None:
+        table = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+        known = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(table)
+        replaced = [r["day"] for r in read_totals(spark, table_path).select("day").distinct().collect()] if known else []
+    else:
+        replaced = days
+    if replaced:
+        totals = totals.union(spark.createDataFrame([(None, day, 0, 0, Decimal(0), Decimal(0)) for day in replaced], totals.schema))
     (
         totals.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

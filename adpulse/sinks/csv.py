@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.sinks.files import publish_text
+
 
 def _field(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -23,14 +25,11 @@ def _line(fields: list[Column]) -> Column:
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
-    """Write ``df``, in its order, as one CSV file in the folder ``path``, replacing earlier output.
+    """Write ``df``, in its order, as the CSV file ``path``, replacing an earlier one.
 
     A report has at most a row for each campaign, advertiser or location, so one
     task writes it.
     """
     rows = df.select(F.monotonically_increasing_id().alias("place"), _line([F.col(f"`{c}`").cast("string") for c in df.columns]).alias("value"))
     header = df.sparkSession.range(1).select(F.lit(-1).cast("long").alias("place"), _line([F.lit(c) for c in df.columns]).alias("value"))
-    (
-        header.union(rows).repartition(1).sortWithinPartitions("place").select("value")
-        .write.mode("overwrite").option("lineSep", "\r\n").text(path)
-    )
+    publish_text(header.union(rows).repartition(1).sortWithinPartitions("place").select("value"), path, "\r\n")

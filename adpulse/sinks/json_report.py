@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.window import ReportWindow
+from adpulse.sinks.files import publish_text
 
 SUMMARY_SCHEMA = (
     "start_date string, end_date_exclusive string, report_name string, status string, "
@@ -117,5 +118,5 @@ def summary_document(summary: DataFrame) -> DataFrame:
 
 
 def sink_json_report(summary: DataFrame, path: str) -> None:
-    """Write the summary document as one UTF-8 text file under the folder ``path``."""
-    summary_document(summary).coalesce(1).write.mode("overwrite").text(path)
+    """Write the summary document as the UTF-8 file ``path``, replacing an earlier one."""
+    publish_text(summary_document(summary), path)

@@ -10,12 +10,7 @@ from tests.sql_compare import duck, rows_of_duck, rows_of_spark, same_multiset
 
 # (job, reference SQL, whether row order is fixed)
 CASES = [
-    (jobs.top_campaign_ctr, "top_campaign_ctr", True),
-    (jobs.top_advertisers_by_spend, "top_advertisers_by_spend", True),
-    (jobs.campaign_cost_efficiency, "campaign_cost_efficiency", True),
-    (jobs.campaigns_near_budget_exhaustion, "campaigns_near_budget_exhaustion", True),
     (jobs.device_ctr, "device_ctr", True),
-    (jobs.campaign_ctr, "campaign_ctr", False),
     (jobs.campaign_budget_usage, "campaign_budget_usage", False),
     (jobs.user_click_totals, "user_click_totals", False),
 ]

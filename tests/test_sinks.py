@@ -1,7 +1,6 @@
 """CSV text, JSON summary and the report suite's failure isolation."""
 
 import csv
-import glob
 import io
 import json
 import os
@@ -14,10 +13,8 @@ from adpulse.sinks.csv import sink_csv
 from tests.fixture_tables import EXPECTED, INPUTS, fixture_tables
 
 
-def read_part(folder, suffix):
-    parts = [p for p in glob.glob(os.path.join(folder, "part-*")) if p.endswith(suffix)]
-    assert len(parts) == 1
-    with open(parts[0], "rb") as f:
+def read_bytes(*path):
+    with open(os.path.join(*path), "rb") as f:
         return f.read()
 
 
@@ -27,7 +24,7 @@ def test_csv_bytes_match_python_csv_writer(spark, tmp_path):
     t = fixture_tables(spark, campaigns=odd)
     report = R.campaign_cost_efficiency(t)
     sink_csv(report, str(tmp_path / "q3.csv"))
-    got = read_part(str(tmp_path / "q3.csv"), ".txt")
+    got = read_bytes(str(tmp_path / "q3.csv"))
     want = io.StringIO()
     w = csv.writer(want)
     w.writerow(report.columns)
@@ -42,7 +39,7 @@ def test_empty_report_keeps_header(spark, tmp_path):
 
     t = fixture_tables(spark)
     sink_csv(R.top_campaign_ctr(t, ReportWindow.of("2024-10-05", "2024-10-05")), str(tmp_path / "e.csv"))
-    assert read_part(str(tmp_path / "e.csv"), ".txt") == b"campaign_id,campaign_name,impressions,clicks,ctr_pct\r\n"
+    assert read_bytes(str(tmp_path / "e.csv")) == b"campaign_id,campaign_name,impressions,clicks,ctr_pct\r\n"
 
 
 def test_suite_exports_all_reports(spark, tmp_path):
@@ -51,7 +48,7 @@ def test_suite_exports_all_reports(spark, tmp_path):
     status = {r.report_name: r for r in export_report_suite(t, out).collect()}
     assert list(status) == list(R.REPORTS)
     assert all(r.status == "ok" for r in status.values())
-    doc = json.loads(read_part(os.path.join(out, "analytics_report.json"), ".txt").decode("utf-8"))
+    doc = json.loads(read_bytes(os.path.join(out, "analytics_report.json")).decode("utf-8"))
     assert doc["time_window"] == {"start_date": "2024-10-01", "end_date_exclusive": "2024-10-31"}
     assert list(doc["queries"]) == list(R.REPORTS)
     q3 = doc["queries"]["q3_campaign_cost_efficiency"]
@@ -64,13 +61,13 @@ def test_suite_exports_all_reports(spark, tmp_path):
 def test_failed_report_is_recorded_and_keeps_old_csv(spark, tmp_path):
     out = str(tmp_path / "out")
     export_report_suite(fixture_tables(spark), out)
-    before = read_part(os.path.join(out, "q7_device_ctr_optional.csv"), ".txt")
+    before = read_bytes(os.path.join(out, "q7_device_ctr_optional.csv"))
     status = {r.report_name: r for r in export_report_suite(fixture_tables(spark, drop_device=True), out).collect()}
     assert status["q7_device_ctr_optional"].status == "error"
     assert status["q7_device_ctr_optional"].row_count is None and status["q7_device_ctr_optional"].error
     assert all(status[n].status == "ok" for n in list(R.REPORTS)[:6])
-    assert read_part(os.path.join(out, "q7_device_ctr_optional.csv"), ".txt") == before
-    doc = json.loads(read_part(os.path.join(out, "analytics_report.json"), ".txt"))
+    assert read_bytes(os.path.join(out, "q7_device_ctr_optional.csv")) == before
+    doc = json.loads(read_bytes(os.path.join(out, "analytics_report.json")))
     assert set(doc["queries"]["q7_device_ctr_optional"]) == {"status", "error"}
 
 
@@ -91,4 +88,19 @@ def test_line_breaks_inside_fields_stay_as_they_are(spark, tmp_path):
     sink_csv(spark.createDataFrame(rows, "n int, text string").orderBy("n"), str(tmp_path / "breaks.csv"))
     want = io.StringIO()
     csv.writer(want).writerows([("n", "text"), *rows])
-    assert read_part(str(tmp_path / "breaks.csv"), ".txt") == want.getvalue().encode()
+    assert read_bytes(str(tmp_path / "breaks.csv")) == want.getvalue().encode()
+
+
+def test_a_file_is_replaced_whole_and_nothing_else_stays(spark, tmp_path):
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    path = str(tmp_path / "r.csv")
+    sink_csv(rows, path)
+    with pytest.raises(Exception, match="made to fail"):
+        sink_csv(rows.selectExpr("if(n = 2, raise_error('made to fail'), n) AS n"), path)
+    assert read_bytes(path) == b"n\r\n1\r\n2\r\n"
+    sink_csv(rows.limit(1), f"file://{path}")
+    assert read_bytes(path) == b"n\r\n1\r\n"
+    assert sorted(os.listdir(tmp_path)) in (["r.csv"], [".r.csv.crc", "r.csv"])
+    (tmp_path / "folder.csv").mkdir()
+    with pytest.raises(IsADirectoryError):
+        sink_csv(rows, str(tmp_path / "folder.csv"))

@@ -34,6 +34,9 @@ def test_reloading_a_day_replaces_it_even_when_it_became_empty(spark, tmp_path):
     assert rows == {(10, days[0]): (1, 2, "3.0000"), (10, days[1]): (1, 0, "0.0000")}
     U.merge_days(t.with_(impressions=t.impressions.where("impression_id <> 100")), path, days[:1])
     assert [r.day for r in U.read_totals(spark, path).collect()] == days[1:]
+    U.merge_days(t, path)
+    U.merge_days(t.with_(impressions=t.impressions.where("impression_id = 106")), path)
+    assert [(r.campaign_id, r.day) for r in U.read_totals(spark, path).collect()] == [(14, date(2024, 10, 11))]
 
 
 def written(t, folder):
