@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import zlib
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.tables import stored
@@ -101,10 +102,22 @@ def token_sequences(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, vocabulary:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
+MANIFEST = "manifest.json"
+
+
 def shard_name(shard: int) -> str:
     return f"tokens-{shard:08d}.bin"
 
 
+def write_manifest(folder: str, **about: int) -> None:
+    """Say what the folder holds, in place of an earlier manifest."""
+    store, top = open_store(folder)
+    store.create_dir(top, recursive=True)
+    with store.open_output_stream(f"{top}/.{MANIFEST}") as out:
+        out.write(json.dumps(about).encode())
+    store.move(f"{top}/.{MANIFEST}", f"{top}/{MANIFEST}")
+
+
 def write_in_training_order(
     docs: DataFrame,
     folder: str | None = None,
@@ -121,21 +134,19 @@ def write_in_training_order(
     ``i % per_shard * 2 * tokens`` and training resumes anywhere with one seek.
     A shard appears under its name only when whole, so a repeated task replaces
     it by the same bytes. ``folder`` is a path or URI that every executor reaches;
-    by default a new one in the checkpoint folder.
+    by default a new one in the checkpoint folder. A manifest, written last, says how
+    many sequences the shards hold; shards of an earlier, larger corpus don't count.
 
     Returns one row per sequence: slot, shard, byte_offset, n_tokens, ids_crc32,
-    spans (see :func:`token_sequences`) and path. An empty table writes nothing.
+    spans (see :func:`token_sequences`) and path. An empty table has no shards.
     """
-    folder = folder or job_dir(docs.sparkSession, "token-shards")
+    folder = qualified(docs.sparkSession, folder or job_dir(docs.sparkSession, "token-shards"))
     sequences = stored(token_sequences(docs, tokens, vocabulary), "token-sequences")
     sizes = sequences.groupBy("stream").count()  # one row per input partition
     before = Window.orderBy("stream").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("stream", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     total = sizes.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    if not total:
-        shards = 1
-    else:
-        shards = -(-total // per_shard)
+    shards = max(1, -(-total // per_shard))
 
     @F.pandas_udf("bigint")
     def slot_of(index: pd.Series) -> pd.Series:
@@ -167,7 +178,7 @@ def write_in_training_order(
 
     names = ["slot", "shard", "byte_offset", "n_tokens", "ids_crc32", "spans", "path"]
     placed = (
-        sequences.join(starts, "stream")
+        sequences.join(F.broadcast(starts), "stream")  # some bytes for each input partition
         .withColumn("slot", slot_of(F.col("first") + F.col("nth")))
         .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
         .select("slot", "shard", (F.col("slot") % per_shard * 2 * tokens).alias("byte_offset"), "n_tokens", "ids", "spans")
@@ -178,7 +189,16 @@ def write_in_training_order(
         "slot bigint, shard int, byte_offset bigint, n_tokens int, ids_crc32 bigint, "
         "spans array<struct<doc_id: bigint, start: bigint, offset: int, length: int>>, path string"
     )
-    return stored(placed.mapInArrow(write, schema), "token-shard-index")
+    index = stored(placed.mapInArrow(write, schema), "token-shard-index")
+    write_manifest(folder, sequences=total, tokens=tokens, per_shard=per_shard)
+    return index
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI, so executors write to the store that Spark would."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return uri if "://" in uri else uri.replace(":", "://", 1)
 
 
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -188,10 +208,13 @@ def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def read_slots(folder: str, first: int, count: int, tokens: int = SEQUENCE_TOKENS, per_shard: int = SEQUENCES_PER_SHARD) -> np.ndarray:
-    """``count`` records from slot ``first`` on, one row of ids each, read in order."""
+def read_slots(folder: str, first: int, count: int) -> np.ndarray:
+    """``count`` records from slot ``first`` on, one row of ids each, read in order; fewer at the end."""
     store, top = open_store(folder)
-    out = []
+    with store.open_input_file(f"{top}/{MANIFEST}") as source:
+        about = json.loads(source.read())
+    tokens, per_shard = about["tokens"], about["per_shard"]
+    count, out = min(count, about["sequences"] - first), []
     while count > 0:
         shard, at = divmod(first, per_shard)
         n = min(count, per_shard - at)

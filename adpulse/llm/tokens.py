@@ -46,12 +46,16 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.model = self.tokenizer.model
+        # Names of special tokens stand for one id wherever they occur.
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, names)) or r"(?!)")
         self.most = most
 
     def __missing__(self, chunk: str) -> bytes:
-        if PRINTABLE.fullmatch(chunk):
+        if self.special.search(chunk):
+            packed = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        elif PRINTABLE.fullmatch(chunk):
             runs = ASCII_SPLIT.findall(chunk.lower())
             if len(runs) > 1:
                 packed = b"".join(map(self.__getitem__, runs))

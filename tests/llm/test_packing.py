@@ -12,7 +12,6 @@ from adpulse.llm.tokens import vocabulary_path
 
 def _ids(text):
     known = Tokenizer.from_file(vocabulary_path())
-    known.encode_special_tokens = True
     return known.encode(text or "", add_special_tokens=False).ids + [1]
 
 
@@ -30,7 +29,7 @@ def _sound(rows, capacity):
 
 
 def test_pieces_and_places_of_odd_texts(spark):
-    texts = [None, "", "Hello WORLD, it's 12 o'clock", "café naïve 你好 \U0001f600", "<|endoftext|> a\x1cb", "word " * 500, "word " * 500, "x" * 5000, "a\n\tb"]
+    texts = [None, "", "Hello WORLD, it's 12 o'clock", "café naïve 你好 \U0001f600", "<|endoftext|> a\x1cb", "x<|endoftext|>y <|ENDOFTEXT|>", "word " * 500, "word " * 500, "x" * 5000, "a\n\tb"]
     docs = spark.createDataFrame([(k, t, 9) for k, t in enumerate(texts)], "doc_id long, text string, length long")
     rows = packing.pack_documents(docs, capacity=64).collect()
     _sound(rows, 64)

@@ -17,8 +17,8 @@ def test_shards_hold_every_token_at_its_slot(spark, tmp_path):
     folder = str(tmp_path / "shards")
     index = token_shards.write_in_training_order(docs, folder, key=3, tokens=32, per_shard=50).collect()
     assert sorted(r.slot for r in index) == list(range(len(index)))
-    records = token_shards.read_slots(folder, 0, len(index), tokens=32, per_shard=50)
-    assert (token_shards.read_slots(folder, 47, 60, tokens=32, per_shard=50) == records[47:107]).all()
+    records = token_shards.read_slots(folder, 0, len(index))
+    assert (token_shards.read_slots(folder, 47, 60) == records[47:107]).all()
     found = {k: {} for k in range(len(texts))}
     for r in index:
         for s in r.spans:
@@ -27,4 +27,10 @@ def test_shards_hold_every_token_at_its_slot(spark, tmp_path):
     for k, text in enumerate(texts):
         ids = np.frombuffer(known.of(text or ""), np.uint32).tolist() + [1]
         assert [x for _, part in sorted(found[k].items()) for x in part] == ids
-    assert token_shards.write_in_training_order(docs.limit(0), str(tmp_path / "none")).count() == 0
+    # A smaller corpus in the same folder leaves no old sequence readable; repeated rows and rows without an id are written.
+    few = spark.createDataFrame([(None, "a b"), (5, "c"), (5, "c")], "doc_id long, text string").coalesce(1)
+    index = token_shards.write_in_training_order(few, folder, tokens=4, per_shard=50).collect()
+    assert len(token_shards.read_slots(folder, 0, 10_000)) == len(index) == 2
+    assert sorted((s.doc_id or 0, s.length) for r in index for s in r.spans) == [(0, 3), (5, 1), (5, 1), (5, 2)]
+    assert token_shards.write_in_training_order(docs.limit(0), folder).count() == 0
+    assert len(token_shards.read_slots(folder, 0, 10)) == 0
