@@ -57,14 +57,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def linked_components(
-    members: DataFrame, near: Callable[[Column, Column], Column], verify: Callable[[DataFrame], DataFrame], enough: Column | None = None, following: int = 0
+    members: DataFrame, near: Callable[[Column, Column], Column], verify: Callable[[DataFrame], DataFrame], following: int = 0
 ) -> DataFrame:
     """Connected groups of nodes, where links are only possible between nodes that share a key.
 
-    ``members`` has key, node and info. ``near(a, b)`` is a cheap condition on the
-    infos of two nodes that every link meets, ``enough`` one on info_a, info_b and
-    ``common``, the keys that two nodes share; ``verify`` returns the true links
-    among pairs (a, b, info_a, info_b).
+    ``members`` has key, node, info and place (what is particular to the key).
+    ``near(a, b)`` is a cheap condition on two rows of a key that holds for at least
+    one of the keys that linked nodes share; ``verify`` returns the true links among
+    pairs (a, b, info_a, info_b).
 
     Groups of thousands of copies would make millions of pairs. So first each
     node is compared only with the first node of the keys it shares most, which
@@ -76,22 +76,27 @@ def linked_components(
     is that of comparing all pairs.
     """
     key = Window.partitionBy("key")
-    node = F.struct("node", "info")
+    node, row = F.struct("node", "info", "place"), F.struct("info", "place")
+
+    def without_place(x: str) -> Column:
+        return F.struct(F.col(f"{x}.node").alias("node"), F.col(f"{x}.info").alias("info"))
+
     columns = {"first": F.min(node).over(key), "last": F.max("node").over(key), "n": F.count(F.lit(1)).over(key)}
     if following:
         columns["next"] = F.collect_list(node).over(key.orderBy("node").rowsBetween(1, following))
     shared = members.withColumns(columns).where("first.node < last").drop("last")
     if following:
-        shared = shared.withColumn("next", F.filter("next", lambda x: (x["node"] != F.col("node")) & near(F.col("info"), x["info"])))
+        shared = shared.withColumn("next", F.filter("next", lambda x: (x["node"] != F.col("node")) & near(row, x)))
     shared = stored(shared, "shared-keys")
     drop_unused_shuffles(members.sparkSession)
     first = (
-        shared.where((F.col("node") != F.col("first.node")) & near(F.col("info"), F.col("first.info")))
-        .groupBy("node", "info", "first").agg(F.count(F.lit(1)).alias("common"))
+        shared.where((F.col("node") != F.col("first.node")) & near(row, F.col("first")))
+        .withColumn("first", without_place("first")).groupBy("node", "info", "first").agg(F.count(F.lit(1)).alias("common"))
         .groupBy("node", "info").agg(F.max_by("first", F.struct("common", "first")).alias("other"))
     )
     if following:
-        first = first.union(shared.select("node", "info", F.explode("next"))).distinct()
+        nexts = shared.select("node", "info", F.explode("next").alias("next")).select("node", "info", without_place("next"))
+        first = first.union(nexts).distinct()
     groups = connected_components(verify(first.select(
         F.col("node").alias("a"), F.col("other.node").alias("b"), F.col("info").alias("info_a"), F.col("other.info").alias("info_b")
     )))
@@ -102,33 +107,33 @@ def linked_components(
 
     def between_groups(keys: DataFrame, turn: int) -> DataFrame:
         """The keys that different groups share, each with one of its rows, drawn at random, as ``main``."""
-        draw = F.struct(F.xxhash64("node", "key", F.lit(turn)).alias("draw"), "node", "info", "component")
+        draw = F.struct(F.xxhash64("node", "key", F.lit(turn)).alias("draw"), "node", "info", "place", "component")
         grouped = keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         return stored(
             grouped.withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key), "main": F.min(draw).over(key)})
-            .where("low < high").select("key", "node", "info", "component", "main"),
+            .where("low < high").select("key", "node", "info", "place", "component", "main"),
             "keys-between-groups",
         )
 
-    apart = between_groups(shared.where(F.col("n") > following + 1).select("key", "node", "info"), 0)
+    apart = between_groups(shared.where(F.col("n") > following + 1).select("key", "node", "info", "place"), 0)
     for turn in range(DRAWS):
-        drawn = apart.where((F.col("component") != F.col("main.component")) & near(F.col("info"), F.col("main.info"))).select(
+        drawn = apart.where((F.col("component") != F.col("main.component")) & near(row, F.col("main"))).select(
             F.col("node").alias("a"), F.col("main.node").alias("b"), F.col("info").alias("info_a"), F.col("main.info").alias("info_b")
         )
         groups = joined(verify(drawn.distinct()))
-        apart = between_groups(apart.select("key", "node", "info"), turn + 1)
+        apart = between_groups(apart.select("key", "node", "info", "place"), turn + 1)
 
     # Most rows of a common key are in its main row's group; only the others are joined with all rows.
-    one = apart.where("component <> main.component").select("key", F.struct("node", "info").alias("x"), F.col("component").alias("component_x"))
-    other = apart.select("key", F.struct("node", "info").alias("y"), F.col("component").alias("component_y"), F.col("main.component").alias("main"))
+    one = apart.where("component <> main.component").select("key", node.alias("x"), F.col("component").alias("component_x"))
+    other = apart.select("key", node.alias("y"), F.col("component").alias("component_y"), F.col("main.component").alias("main"))
     rest = (
         one.join(other, "key")
         .where("component_x <> component_y AND (component_y = main OR component_x < component_y)")
-        .where(near(F.col("x.info"), F.col("y.info")))
-        .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.count(F.lit(1)).alias("common"))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.info").alias("info_a"), F.col("y.info").alias("info_b"), "common")
+        .where(near(F.col("x"), F.col("y"))).select(without_place("x").alias("x"), without_place("y").alias("y"))
+        .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.info").alias("info_a"), F.col("y.info").alias("info_b"))
     )
-    return joined(verify(rest if enough is None else rest.where(enough)))
+    return joined(verify(rest))
 
 
 class IdFilter:

@@ -18,7 +18,10 @@ WORDS = 5
 # Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 # Shingles are ordered by how often their bucket occurs in the corpus.
-FREQUENCY_BUCKETS = 1 << 16
+FREQUENCY_BUCKETS = 1 << 22
+# Fewer shingles of a bucket in one input partition are not told from chance.
+LEAST_COUNT = 4
+COUNTED_TOGETHER = 1 << 20
 BITS_PER_SHINGLE = 4
 # Sets are compared within tiles, each for sizes with so many more binary digits than the tile before.
 TILE_DIGITS = 2
@@ -65,19 +68,34 @@ def overlap_bound(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
-    """How many documents' shingles fall in each bucket, over all documents."""
+    """A level from 0 to 255 for each bucket, higher for one whose shingles more documents have.
+
+    All documents are counted. The levels decide only which shingles are looked up
+    first, never which documents link.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(FREQUENCY_BUCKETS, np.int64)
+        totals, held, n = np.zeros(FREQUENCY_BUCKETS, np.int32), [], 0
+
+        def add():
+            np.add(totals, np.bincount(np.concatenate(held), minlength=FREQUENCY_BUCKETS), out=totals, casting="unsafe")
+            held.clear()
+
         for batch in batches:
             for text in batch.column(0):
-                totals += np.bincount(shingle_set(text.as_py()) & np.uint64(FREQUENCY_BUCKETS - 1), minlength=FREQUENCY_BUCKETS)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bucket", "n"])
+                held.append((shingle_set(text.as_py()) & np.uint64(FREQUENCY_BUCKETS - 1)).astype(np.int64))
+                n += len(held[-1])
+                if n > COUNTED_TOGETHER:
+                    add()
+                    n = 0
+        if held:
+            add()
+        used = np.flatnonzero(totals >= LEAST_COUNT)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used], pa.int64())], ["bucket", "n"])
 
     rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(FREQUENCY_BUCKETS, np.int64)
-    out[rows["bucket"].to_numpy(np.intp)] = rows["n"]
+    out = np.zeros(FREQUENCY_BUCKETS, np.uint8)
+    out[rows["bucket"].to_numpy(np.intp)] = np.minimum(8 * np.log2(rows["n"].to_numpy(np.float64)), 255)
     return out
 
 
@@ -190,20 +208,19 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     known = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     def near(a: Column, b: Column) -> Column:
-        return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+        """Whether enough shingles are left from the shared one on, in the order of both sets.
+
+        That holds for the first shingle that two linked sets share.
+        """
+        needed = F.floor((PERCENT * (a["info"] + b["info"]) + 99 + PERCENT) / (100 + PERCENT))
+        return F.least(a["info"] - a["place"], b["info"] - b["place"]) >= needed
 
     prefixes = (
         known.where("prefix IS NOT NULL").withColumn("tile", F.explode(size_tiles("n_shingles")))
-        .select(F.explode("prefix").alias("shingle"), "tile", "node", F.col("n_shingles").alias("info"))
-        .select(F.xxhash64("shingle", "tile").alias("key"), "node", "info")
+        .select(F.posexplode("prefix").alias("place", "shingle"), "tile", "node", F.col("n_shingles").alias("info"))
+        .select(F.xxhash64("shingle", "tile").alias("key"), "node", "info", "place")
     )
-    # Both prefixes end below a share of the rarest shingles; what they have in common there is known.
-    def tail(n: str):
-        return F.floor(F.col(n) * PERCENT / 100)
-
-    total = F.col("info_a") + F.col("info_b")
-    enough = F.col("common") + F.greatest(tail("info_a"), tail("info_b")) + 1 >= F.floor(total * PERCENT / (100 + PERCENT))
-    groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs), enough)
+    groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs))
 
     # Copies first meet as one set, so a group of any size is two rounds of minima.
     least = known.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
