@@ -19,8 +19,8 @@ WORDS = 5
 PERCENT = 75
 # Shingles are ordered by how often their bucket occurs in the corpus.
 FREQUENCY_BUCKETS = 1 << 22
-# Fewer shingles of a bucket in one input partition are not told from chance.
-LEAST_COUNT = 4
+# Standard deviations by which a bucket must exceed the mean of its input partition to count.
+ABOVE_CHANCE = 6
 COUNTED_TOGETHER = 1 << 20
 BITS_PER_SHINGLE = 4
 # Sets are compared within tiles, each for sizes with so many more binary digits than the tile before.
@@ -90,7 +90,8 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
                     n = 0
         if held:
             add()
-        used = np.flatnonzero(totals >= LEAST_COUNT)
+        mean = totals.mean()
+        used = np.flatnonzero(totals > mean + ABOVE_CHANCE * np.sqrt(mean) + 1)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used], pa.int64())], ["bucket", "n"])
 
     rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
