@@ -68,7 +68,9 @@ def linked_components(
 
     Groups of thousands of copies would make millions of pairs. So first each
     node is compared only with the first node of the keys it shares most, which
-    joins such groups by one link per member; it is also compared with the
+    joins such groups by one link per member. First is the one with the lowest place:
+    an original that its edited copies link with, but they not with each other, has
+    nothing of its own before what it shares. Each node is also compared with the
     ``following`` next nodes of each key, which settles all keys of few nodes. DRAWS
     times, each node is then compared with one drawn node of another group for
     every key that groups still share. Last, all pairs that are in different
@@ -81,10 +83,13 @@ def linked_components(
     def without_place(x: str) -> Column:
         return F.struct(F.col(f"{x}.node").alias("node"), F.col(f"{x}.info").alias("info"))
 
-    columns = {"first": F.min(node).over(key), "last": F.max("node").over(key), "n": F.count(F.lit(1)).over(key)}
+    columns = {
+        "first": F.min(F.struct("place", "node", "info")).over(key), "low": F.min("node").over(key), "high": F.max("node").over(key),
+        "n": F.count(F.lit(1)).over(key),
+    }
     if following:
         columns["next"] = F.collect_list(node).over(key.orderBy("node").rowsBetween(1, following))
-    shared = members.withColumns(columns).where("first.node < last").drop("last")
+    shared = members.withColumns(columns).where("low < high").drop("low", "high")
     if following:
         shared = shared.withColumn("next", F.filter("next", lambda x: (x["node"] != F.col("node")) & near(row, x)))
     shared = stored(shared, "shared-keys")
@@ -106,8 +111,9 @@ def linked_components(
         return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
     def between_groups(keys: DataFrame, turn: int) -> DataFrame:
-        """The keys that different groups share, each with one of its rows, drawn at random, as ``main``."""
-        draw = F.struct(F.xxhash64("node", "key", F.lit(turn)).alias("draw"), "node", "info", "place", "component")
+        """The keys that different groups share, each with one of its rows, the lowest or one drawn at random, as ``main``."""
+        order = [F.col("place").alias("before")] if turn == 0 else []
+        draw = F.struct(*order, F.xxhash64("node", "key", F.lit(turn)).alias("draw"), "node", "info", "place", "component")
         grouped = keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         return stored(
             grouped.withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key), "main": F.min(draw).over(key)})
