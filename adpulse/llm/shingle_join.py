@@ -211,15 +211,17 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     def near(a: Column, b: Column) -> Column:
         """Whether enough shingles are left from the shared one on, in the order of both sets.
 
-        That holds for the first shingle that two linked sets share.
+        That holds for the first shingle that two linked sets share. Sets that meet in
+        two tiles are compared in the one that is the larger set's own.
         """
         needed = F.floor((PERCENT * (a["info"] + b["info"]) + 99 + PERCENT) / (100 + PERCENT))
-        return F.least(a["info"] - a["place"], b["info"] - b["place"]) >= needed
+        left = F.least(a["info"] - a["place"]["at"], b["info"] - b["place"]["at"])
+        return (left >= needed) & (F.least(a["place"]["step"], b["place"]["step"]) == 0)
 
     prefixes = (
-        known.where("prefix IS NOT NULL").withColumn("tile", F.explode(size_tiles("n_shingles")))
-        .select(F.posexplode("prefix").alias("place", "shingle"), "tile", "node", F.col("n_shingles").alias("info"))
-        .select(F.xxhash64("shingle", "tile").alias("key"), "node", "info", "place")
+        known.where("prefix IS NOT NULL").select("node", "n_shingles", "prefix", F.posexplode(size_tiles("n_shingles")).alias("step", "tile"))
+        .select(F.posexplode("prefix").alias("at", "shingle"), "step", "tile", "node", F.col("n_shingles").alias("info"))
+        .select(F.xxhash64("shingle", "tile").alias("key"), "node", "info", F.struct("at", "step").alias("place"))
     )
     groups = linked_components(prefixes, near, lambda pairs: similar_sets(docs, known, pairs))
 
