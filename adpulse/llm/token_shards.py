@@ -52,7 +52,7 @@ def token_sequences(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, vocabulary:
 
     Each input partition is a stream of its own, whose last sequence may be
     shorter. Returns stream, nth (in its stream), n_tokens, ids (16-bit
-    little-endian) and spans: for each document part in it doc_id, start (ids
+    little-endian, compressed by zlib) and spans: for each document part in it doc_id, start (ids
     before it in its document), offset (in the sequence) and length. A null or
     empty text has only its closing id; repeated rows are written as often.
     """
@@ -68,7 +68,7 @@ def token_sequences(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, vocabulary:
 
         def close():
             nonlocal nth, filled, parts, spans
-            rows.append((stream, nth, filled, np.concatenate(parts).tobytes(), spans))
+            rows.append((stream, nth, filled, zlib.compress(np.concatenate(parts).tobytes(), 1), spans))
             nth, filled, parts, spans = nth + 1, 0, [], []
 
         def batch_of(rows):
@@ -168,6 +168,7 @@ def write_in_training_order(
                         finish()
                     store.create_dir(top, recursive=True)
                     out, shard = store.open_output_stream(f"{top}/.{attempt}-{shard_name(own)}"), own
+                ids = zlib.decompress(ids)
                 out.write(ids.ljust(2 * tokens, b"\0"))
                 crcs.append(zlib.crc32(ids))
             paths = [posixpath.join(folder, shard_name(s)) for s in batch.column(1).to_pylist()]
