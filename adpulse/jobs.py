@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,10 @@ from adpulse.plans import invalid_traffic as V
 from adpulse.plans import layouts as L
 from adpulse.plans import placement as P
 from adpulse.plans import quality as Q
+from adpulse.plans import rate_intervals as RI
 from adpulse.plans import reports as R
+from adpulse.plans import rolling as RO
+from adpulse.plans import sql_functions as SF
 from adpulse.plans import suite as S
 from adpulse.plans import upsert as U
 from adpulse.session import configure, job_dir
@@ -430,3 +434,24 @@ def campaign_totals_any_window(spark: SparkSession, tables_dir: str, out_dir: st
     summary = W.store_pair_summary(t, out_dir or job_dir(spark, "pair_summary"))
     asked = W.trailing_windows(summary) if windows is None else W.windows_of(spark, windows)
     return W.campaign_totals(summary, t.campaigns, asked)
+
+
+def rolling_campaign_reach(spark: SparkSession, tables_dir: str, out_dir: str | None = None, days=None) -> DataFrame:
+    """Store the daily reach summaries of ``days`` (all by default); returns the reach of the last 7 and 30 days."""
+    path = out_dir or job_dir(configure(spark), "daily_reach")
+    return RO.rolling_campaign_reach(RO.store_daily_reach(tables(spark, tables_dir), path, days))
+
+
+def rolling_top_users_by_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None, days=None, **options) -> DataFrame:
+    """Store the daily top users of ``days`` (all by default); returns the top users of the last 7 days."""
+    path = out_dir or job_dir(configure(spark), "daily_top_users")
+    return RO.rolling_top_users(RO.store_daily_top_users(tables(spark, tables_dir), path, days), **options)
+
+
+def campaign_ctr_intervals(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return RI.campaign_ctr_intervals(tables(spark, tables_dir), **options)
+
+
+def monthly_report_sizes(spark: SparkSession, tables_dir: str, months=tuple(date(2024, m, 1) for m in (9, 10, 11))) -> DataFrame:
+    """Register the reports as SQL functions and call each for every month."""
+    return SF.monthly_report_sizes(SF.register_reports(tables(spark, tables_dir)), months)

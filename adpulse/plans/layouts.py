@@ -16,12 +16,15 @@ campaign is split across several tasks and files.
 
 from __future__ import annotations
 
+import hashlib
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.window import utc_date
+from adpulse.sinks.files import publish_text
 from adpulse.sources.tables import AdTables, declared, device_of_folder
 
 DEFAULT_BUCKETS = 16
@@ -160,28 +163,59 @@ def layout_impressions_campaign_user(
     return spark.table(table)
 
 
+# Time column and day folder of both event tables.
+EVENT_TIMES = {"impressions": ("impression_time", "impression_date"), "ad_clicks": ("click_time", "click_date")}
+
+
 def layout_events_by_impression(t: AdTables, path: str, buckets: int | None = None) -> AdTables:
-    """Impressions and clicks in equally many buckets by impression id; returns tables that read them.
+    """Impressions and clicks in equally many buckets by impression id, in day folders; returns tables that read them.
 
-    The session catalog records the buckets, so every report on the returned
-    tables joins clicks with impressions without moving either. Choose
-    ``buckets`` so that one bucket of impressions fits a task.
+    Every report on the returned tables joins clicks with impressions without moving
+    either, and opens only the days of its window. The number of buckets follows the
+    number of impressions, so that a task can hold one. It is stored with the tables, so
+    :func:`read_event_layout` finds them in later sessions. A rerun replaces the tables;
+    files of a run with another number of buckets stay unread.
     """
     spark = t.impressions.sparkSession
-    n = buckets or bucket_count(spark)
-    written = {}
-    for name, df in (("impressions", t.impressions), ("ad_clicks", t.clicks)):
-        table = f"{name}_by_impression"
+    n = buckets or max(bucket_count(spark), math.ceil(t.impressions.count() / MAX_RECORDS_PER_FILE))
+    for name, (time, day) in EVENT_TIMES.items():
         (
-            declared(df, name).repartition(n, "impression_id")
+            declared(t.table(name), name).withColumn(day, utc_date(time)).repartition(n, "impression_id")
             .write.mode("overwrite")
-            .option("path", os.path.join(path, name))
+            .option("path", f"{path}/{n}_buckets/{name}")
+            .partitionBy(day)
             .bucketBy(n, "impression_id")
             .sortBy("impression_id")
-            .saveAsTable(table)
+            .saveAsTable(_event_table(name, path))
+        )
+    publish_text(spark.createDataFrame([(str(n),)], "value string"), f"{path}/bucket_count")
+    return read_event_layout(t, path)
+
+
+def _event_table(name: str, path: str) -> str:
+    return f"{name}_by_impression_{hashlib.md5(path.encode()).hexdigest()[:12]}"
+
+
+def read_event_layout(t: AdTables, path: str) -> AdTables:
+    """``t`` with both event tables read from the layout stored at ``path``, in any session.
+
+    The session catalog learns the buckets and day folders again from what is stored.
+    """
+    spark = t.campaigns.sparkSession
+    n = int(spark.read.text(f"{path}/bucket_count").first().value)
+    stored = {}
+    for name, (_, day) in EVENT_TIMES.items():
+        table = _event_table(name, path)
+        columns = [f"{c} {spark_type}" for c, spark_type in spark.read.parquet(f"{path}/{n}_buckets/{name}").dtypes if c != day]
+        # Dropping a table that has a path of its own leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(
+            f"CREATE TABLE {table} ({', '.join(columns)}, {day} DATE) USING parquet PARTITIONED BY ({day}) "
+            f"CLUSTERED BY (impression_id) SORTED BY (impression_id) INTO {n} BUCKETS LOCATION '{path}/{n}_buckets/{name}'"
         )
-        written[name] = spark.table(table)
-    return t.with_(**written)
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+        stored[name] = spark.table(table)
+    return t.with_(**stored)
 
 
 def event_layout_summary(t: AdTables) -> DataFrame:

@@ -81,6 +81,28 @@ def test_reports_join_bucketed_events_without_moving_them(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_bucketed_events_are_found_by_later_sessions(spark, tmp_path):
+    t, path = fixture_tables(spark), str(tmp_path / "events")
+    # The second run has other buckets and fewer rows than the first.
+    L.layout_events_by_impression(t, path, buckets=8)
+    L.layout_events_by_impression(t.with_(clicks=t.clicks.where("click_id < 1006")), path, buckets=4)
+    for name in ("impressions", "ad_clicks"):
+        # A new session's catalog knows neither table.
+        spark.sql(f"DROP TABLE {L._event_table(name, path)}")
+    stored = L.read_event_layout(t, path)
+    assert (stored.impressions.count(), stored.clicks.count()) == (8, 6)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = REPORTS["q1_top_campaign_ctr"](stored, ReportWindow.of())
+        assert as_text(report) == EXPECTED["q1_top_campaign_ctr"]
+        plan = plan_of(report)
+        assert "hashpartitioning(impression_id" not in plan
+        assert "PartitionFilters: [isnotnull(impression_date" in plan and "PartitionFilters: [isnotnull(click_date" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_device_filter_reads_only_its_folders(spark, tmp_path):
     odd = INPUTS["impressions"].replace("0.2500,desktop", "0.2500,").replace("0.1000,tablet", "0.1000, x ")
     t = fixture_tables(spark, impressions=odd)
