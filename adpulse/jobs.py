@@ -297,6 +297,10 @@ def layout_impressions_device_time(spark: SparkSession, tables_dir: str, out_dir
     return _layout(spark, tables_dir, out_dir, "impressions", L.layout_impressions_device_time).drop("device_folder")
 
 
+def layout_impressions_any_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _layout(spark, tables_dir, out_dir, "impressions", L.layout_impressions_any_filter)
+
+
 def layout_impressions_campaign_user(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     name = "impressions_by_campaign_user"
     return L.layout_impressions_campaign_user(

@@ -19,8 +19,9 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.window import utc_date
@@ -120,6 +121,54 @@ def device_window_scan(table: DataFrame, device: str | None, first_day, last_day
     )
 
 
+# Bits of the rank of time and campaign, and of the device type, on the curve.
+RANK_BITS, DEVICE_BITS = 7, 3
+
+
+def _rank(value: Column, bounds: Sequence) -> Column:
+    """How many of the ascending ``bounds`` are not above ``value``; 0 for NULL."""
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= value)) if bounds else F.lit(0)
+
+
+def curve_position(impressions: DataFrame) -> Column:
+    """Place of an impression on a Z-order curve over its time, campaign and device type.
+
+    Times and campaigns are ranked between quantiles, so that each rank holds about as
+    many rows, and device types between the most frequent ones. The curve takes one bit
+    of each rank in turn, the highest first: any stretch of it covers a narrow range of
+    all three. Only the bounds of the ranks, a few hundred values, reach the driver.
+    """
+    cuts = [i / 2**RANK_BITS for i in range(1, 2**RANK_BITS)]
+    time = F.unix_micros("impression_time")
+    times, campaigns = impressions.agg(F.percentile_approx(time, cuts), F.percentile_approx("campaign_id", cuts)).first()
+    frequent = impressions.where("device_type IS NOT NULL").groupBy("device_type").count().orderBy(F.desc("count"), "device_type")
+    devices = sorted(r.device_type for r in frequent.limit(2**DEVICE_BITS - 1).collect())
+    ranks = (
+        (_rank(time, times), RANK_BITS), (_rank(F.col("campaign_id"), campaigns), RANK_BITS), (_rank(F.col("device_type"), devices), DEVICE_BITS)
+    )
+    place = F.lit(0)
+    for level in range(1, RANK_BITS + 1):
+        for rank, bits in ranks:
+            if level <= bits:
+                place = place * 2 + F.shiftright(rank, bits - level).bitwiseAND(1)
+    return place
+
+
+def layout_impressions_any_filter(impressions: DataFrame, path: str, files: int | None = None) -> DataFrame:
+    """One copy of the impressions that serves filters on time, on campaign and on device type.
+
+    Files follow a curve through all three (:func:`curve_position`), so each covers a
+    narrow range of them, and a scan skips files and row groups by their statistics.
+    Rows of a campaign or device that holds many are split further by the other two.
+    The number of ``files`` follows the number of rows.
+    """
+    rows = declared(impressions, "impressions")
+    n = files or max(bucket_count(rows.sparkSession), math.ceil(rows.count() / MAX_RECORDS_PER_FILE))
+    placed = rows.withColumn("_place", curve_position(rows)).repartitionByRange(n, "_place", "impression_time")
+    placed.sortWithinPartitions("_place", "impression_time").drop("_place").write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Default bucket count: as many as shuffle partitions, and at least
     :data:`DEFAULT_BUCKETS`, so a bucketed read runs as many tasks as a shuffle."""

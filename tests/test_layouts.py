@@ -1,7 +1,9 @@
 """Layouts keep every row and every report, and let window scans prune folders."""
 
 import os
+from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +71,39 @@ def test_bucketed_layout_writes_one_file_per_bucket_piece(spark, source, tmp_pat
     files = [f for f in os.listdir(path) if f.endswith(".parquet")]
     # Each bucket here is below the per-file row cap, so it is one piece and one file.
     assert 0 < len(files) <= 8
+
+
+def share_read(path, **wanted):
+    """Share of row groups whose statistics can't rule out every wanted value range."""
+    read, groups = 0, 0
+    for file in path.glob("*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        for g in range(meta.num_row_groups):
+            columns = {meta.row_group(g).column(i).path_in_schema: meta.row_group(g).column(i).statistics for i in range(meta.num_columns)}
+            groups += 1
+            read += all(s.has_min_max and s.min <= high and s.max >= low for s, (low, high) in ((columns[c], r) for c, r in wanted.items()))
+    return read / groups
+
+
+def test_one_layout_serves_three_filters(spark, data_dir, tmp_path):
+    t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
+    path = tmp_path / "curve"
+    for _ in range(2):
+        table = L.layout_impressions_any_filter(t.impressions, str(path), files=256)
+    assert same_rows(table, t.impressions)
+    day = (datetime(2024, 10, 10, tzinfo=timezone.utc), datetime(2024, 10, 11, tzinfo=timezone.utc))
+    hot = t.impressions.groupBy("campaign_id").count().orderBy(F.desc("count")).first().campaign_id
+    rare = t.impressions.groupBy("campaign_id").count().orderBy("count", "campaign_id").first().campaign_id
+    filters = {"impression_time": day, "campaign_id": (rare, rare), "device_type": ("tablet", "tablet")}
+    shares = {c: share_read(path, **{c: r}) for c, r in filters.items()}
+    assert shares["impression_time"] < 0.25 and shares["campaign_id"] < 0.25 and shares["device_type"] < 0.4, shares
+    assert share_read(path, campaign_id=(hot, hot)) < 0.4
+    assert share_read(path, **filters) < min(shares.values()) / 2
+
+
+def test_one_layout_keeps_odd_and_missing_rows(spark, source, tmp_path):
+    table = L.layout_impressions_any_filter(source.impressions, str(tmp_path / "odd"))
+    assert same_rows(table, source.impressions) and table.count() == source.impressions.count()
+    for name, report in R.REPORTS.items():
+        assert as_text(report(source.with_(impressions=table))) == as_text(report(source)), name
+    assert L.layout_impressions_any_filter(source.impressions.limit(0), str(tmp_path / "none")).count() == 0
