@@ -20,6 +20,7 @@ from adpulse.plans import any_window as W
 from adpulse.plans import audience as A
 from adpulse.plans import breakdowns as B
 from adpulse.plans import budget as G
+from adpulse.plans import delivery as D
 from adpulse.plans import invalid_traffic as V
 from adpulse.plans import layouts as L
 from adpulse.plans import placement as P
@@ -459,3 +460,7 @@ def campaign_ctr_intervals(spark: SparkSession, tables_dir: str, **options) -> D
 def monthly_report_sizes(spark: SparkSession, tables_dir: str, months=tuple(date(2024, m, 1) for m in (9, 10, 11))) -> DataFrame:
     """Register the reports as SQL functions and call each for every month."""
     return SF.monthly_report_sizes(SF.register_reports(tables(spark, tables_dir)), months)
+
+
+def campaign_delivery_anomalies(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return D.campaign_delivery_anomalies(tables(spark, tables_dir), **options)
