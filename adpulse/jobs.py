@@ -16,7 +16,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.plans import advertiser_reports as AR
 from adpulse.plans import any_window as W
+from adpulse.plans import assists as AS
 from adpulse.plans import audience as A
 from adpulse.plans import breakdowns as B
 from adpulse.plans import budget as G
@@ -26,7 +28,9 @@ from adpulse.plans import layouts as L
 from adpulse.plans import placement as P
 from adpulse.plans import quality as Q
 from adpulse.plans import rate_intervals as RI
+from adpulse.plans import reach_plan as RP
 from adpulse.plans import reports as R
+from adpulse.plans import retention as RT
 from adpulse.plans import rolling as RO
 from adpulse.plans import sql_functions as SF
 from adpulse.plans import suite as S
@@ -464,3 +468,21 @@ def monthly_report_sizes(spark: SparkSession, tables_dir: str, months=tuple(date
 
 def campaign_delivery_anomalies(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     return D.campaign_delivery_anomalies(tables(spark, tables_dir), **options)
+
+
+def campaign_assisted_clicks(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return AS.campaign_assisted_clicks(tables(spark, tables_dir), **options)
+
+
+def incremental_reach_plan(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return RP.incremental_reach_plan(tables(spark, tables_dir), **options)
+
+
+def forget_inactive_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Write users and impressions anew without inactive users; returns the counts of both tables."""
+    return RT.forget_inactive_users(tables(spark, tables_dir), out_dir or job_dir(spark, "active_users"), **options)
+
+
+def export_advertiser_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Write a report file for each advertiser; returns the totals of each file."""
+    return AR.export_advertiser_reports(tables(spark, tables_dir), out_dir or job_dir(spark, "advertiser_reports"), **options)

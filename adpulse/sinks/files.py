@@ -1,10 +1,22 @@
-"""Publishing one file under its own name, whole or not at all."""
+"""Publishing files under their own names, each whole or not at all."""
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Renames that run at once; each only waits for the file system.
+RENAMES_AT_ONCE = 16
+
+
+def _move_over(spark: SparkSession, part, target) -> None:
+    """Rename the file ``part`` to ``target``, replacing an earlier file in one step."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    renames = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    renames[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(part, target, renames)
 
 
 def publish_text(lines: DataFrame, path: str, line_end: str = "\n") -> None:
@@ -26,8 +38,32 @@ def publish_text(lines: DataFrame, path: str, line_end: str = "\n") -> None:
     try:
         lines.coalesce(1).write.option("lineSep", line_end).text(own.toString())
         (part,) = [x.getPath() for x in files.listStatus(own) if x.getPath().getName().startswith("part-")]
-        renames = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
-        renames[0] = getattr(hadoop, "Options$Rename").OVERWRITE
-        hadoop.FileContext.getFileContext(target.toUri(), conf).rename(part, target, renames)
+        _move_over(spark, part, target)
+    finally:
+        files.delete(own, True)
+
+
+def publish_text_by_key(lines: DataFrame, key: str, folder: str, suffix: str, line_end: str = "\n") -> None:
+    """Write the lines of each key as the file ``<folder>/<key><suffix>``, replacing earlier files.
+
+    ``lines`` has ``key`` and one text column, and all lines of a key, in order, in one
+    partition. All files are written before the first is put in place.
+    """
+    spark = lines.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(folder)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target = files.makeQualified(target)
+    own = hadoop.Path(target, f".{uuid.uuid4().hex}")
+
+    def put_in_place(found) -> None:
+        (part,) = [x.getPath() for x in files.listStatus(found)]
+        _move_over(spark, part, hadoop.Path(target, found.getName().removeprefix(f"{key}=") + suffix))
+
+    try:
+        lines.write.partitionBy(key).option("lineSep", line_end).text(own.toString())
+        written = [x.getPath() for x in files.listStatus(own) if x.isDirectory()]
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(put_in_place, written))
     finally:
         files.delete(own, True)
