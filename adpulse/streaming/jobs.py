@@ -196,6 +196,7 @@ def attributed_clicks(spark: SparkSession, out_dir: str) -> DataFrame:
 
 EVENT_SCHEMA = "campaign_id bigint, ts timestamp, amount decimal(12,4)"
 ALERT_SCHEMA = "campaign_id bigint, budget decimal(14,2), limit decimal(38,10)"
+SPENT_SCHEMA = "campaign_id bigint, spent decimal(32,4)"
 
 
 def start_budget_alerts(
@@ -211,9 +212,14 @@ def start_budget_alerts(
 
     Spend events are distinct impressions (cost at impression time) and
     distinct attributed clicks (amount at click time), NULL amounts as 0.
-    Each batch appends its events, then finds, for campaigns without an alert
-    from an earlier batch, whether their spend exceeds ``threshold_pct`` percent
-    of budget, and appends those alerts. :func:`budget_alerts` tells when it did.
+    Each batch appends its events and adds them to what each campaign had spent by
+    the batch before, one row per campaign, so its cost does not grow with the
+    stored history. Campaigns without an alert from an earlier batch whose spend
+    exceeds ``threshold_pct`` percent of budget then get one. :func:`budget_alerts`
+    tells when it did.
+
+    Two folders take turns to hold the sums. A batch that is repeated after a stop
+    finds those of the batch before it as they were.
     """
     spark = impressions.sparkSession
     events_path = os.path.join(out_dir, "spend_events")
@@ -230,12 +236,21 @@ def start_budget_alerts(
     )
     write_events = _batch_writer(events_path)
 
+    def spent_path(batch_id: int) -> str:
+        return os.path.join(out_dir, "campaign_spend", "even" if batch_id % 2 == 0 else "odd")
+
     def step(batch: DataFrame, batch_id: int) -> None:
         write_events(batch, batch_id)
-        events = _read(spark, events_path, EVENT_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        events = _read(spark, events_path, EVENT_SCHEMA).select("campaign_id", F.col("amount").alias("spent"), "batch_id")
+        before = _read(spark, spent_path(batch_id - 1), SPENT_SCHEMA).filter(F.col("batch_id") == batch_id - 1)
+        if before.isEmpty():  # no event yet, or output of a run that kept no sums
+            before = events.filter(F.col("batch_id") < batch_id)
+        spent = before.union(events.filter(F.col("batch_id") == batch_id)).groupBy("campaign_id").agg(F.sum("spent").cast("decimal(32,4)").alias("spent"))
+        spent.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(spent_path(batch_id))
+        spent = _read(spark, spent_path(batch_id), SPENT_SCHEMA).drop("batch_id")
+
         earlier = _read(spark, alerts_path, ALERT_SCHEMA).filter(F.col("batch_id") < batch_id).select("campaign_id")
         open_limits = limits.join(earlier, "campaign_id", "left_anti")
-        spent = events.groupBy("campaign_id").agg(F.sum("amount").alias("spent"))
         alerts = open_limits.join(spent, "campaign_id").filter(F.col("spent") > F.col("limit"))
         _batch_writer(alerts_path)(alerts.select("campaign_id", "budget", "limit"), batch_id)
 

@@ -1,6 +1,7 @@
 """Streaming jobs: results after restarts equal a batch computation over all rows."""
 
 import os
+import shutil
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -94,3 +95,21 @@ def test_alerts_do_not_depend_on_the_order_of_arrival(spark, landing, tmp_path):
     start_all(spark, root, out, ck, start).awaitTermination()
     alerts = [(r.campaign_id, r.crossed_at) for r in ST.budget_alerts(spark, out).orderBy("campaign_id").collect()]
     assert alerts == [(10, datetime(2024, 10, 1, 0, 0)), (11, datetime(2024, 10, 31, 0, 0)), (12, datetime(2024, 10, 1, 0, 0, 5))]
+
+
+def test_alerts_need_no_earlier_events(spark, landing, tmp_path):
+    t, root, imp, clk = landing
+    out, ck = str(tmp_path / "a"), str(tmp_path / "ack")
+    start = lambda i, c, o, k: ST.start_budget_alerts(i, c, t.campaigns, o, k, threshold_pct=1)
+    land(clk.limit(0), os.path.join(root, "ad_clicks"), 1)
+    # Campaign 11 spends 1.005 in the first drop and 9.00 in the last; its limit is 10.00.
+    for drop, ids in enumerate(["102", "100", "103"]):
+        land(imp.filter(f"impression_id = {ids}"), os.path.join(root, "impressions"), drop)
+        start_all(spark, root, out, ck, start).awaitTermination()
+        if drop == 1:
+            assert ST.budget_alerts(spark, out).count() == 0
+            shutil.move(os.path.join(out, "spend_events"), tmp_path / "aside")
+    alerts = spark.read.schema(ST.ALERT_SCHEMA).parquet(os.path.join(out, "alerts"))
+    assert [r.campaign_id for r in alerts.collect()] == [11]
+    shutil.copytree(tmp_path / "aside", os.path.join(out, "spend_events"), dirs_exist_ok=True)
+    assert [tuple(r)[:2] for r in ST.budget_alerts(spark, out).collect()] == [(11, datetime(2024, 10, 31, 0, 0))]
