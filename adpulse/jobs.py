@@ -379,6 +379,12 @@ def stream_budget_alerts(spark: SparkSession, tables_dir: str, out_dir: str | No
     return ST.budget_alerts(spark, out)
 
 
+def stream_frequency_limit_breaches(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    out, ck = _stream_dirs(spark, "frequency_breaches", out_dir)
+    ST.start_frequency_breaches(ST.read_stream(spark, "impressions", tables_dir), out, ck, **options).awaitTermination()
+    return ST.frequency_breaches(spark, out)
+
+
 def ingest_impressions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     raw = spark.read.parquet(table_path(spark, tables_dir, "impressions"))
     return I.ingest_impressions(raw, out_dir or job_dir(configure(spark), "ingest")).clean

@@ -1,12 +1,13 @@
-"""Streaming totals, hourly windows, click attribution and budget alerts."""
+"""Streaming totals, hourly windows, click attribution, budget alerts and breaches of frequency limits."""
 
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -267,3 +268,47 @@ def budget_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     events = _read(spark, os.path.join(out_dir, "spend_events"), EVENT_SCHEMA)
     crossed = first_crossing(events, "campaign_id", "ts", "amount", alerts.select("campaign_id", "limit"), "limit")
     return crossed.join(alerts.select("campaign_id", "budget"), "campaign_id").select("campaign_id", "crossed_at", "budget")
+
+
+SHOWN_SCHEMA = "campaign_id bigint, user_id bigint, impression_time timestamp, day date"
+BREACH_SCHEMA = "campaign_id bigint, user_id bigint, first_breach_at timestamp, highest_count bigint"
+FREQUENCY_PERIOD = timedelta(hours=24)
+
+
+def start_frequency_breaches(impressions: DataFrame, out_dir: str, checkpoint: str, limit: int = 3, available_now: bool = True) -> StreamingQuery:
+    """Find users who were shown one campaign more than ``limit`` times within 24 hours.
+
+    The 24 hours end with an impression, itself included, and start just after the
+    same time of the day before. :func:`frequency_breaches` has the result.
+
+    Impressions are stored by day. A batch reads the days of its own events and those
+    beside them, and there only users and campaigns that it names, so its cost follows
+    the days it touches, not the history. An impression that comes late can only raise
+    counts, so what batches find merges by the earliest time and the highest count.
+    """
+    spark = impressions.sparkSession
+    shown_path = os.path.join(out_dir, "shown")
+    pair = ["campaign_id", "user_id"]
+    micros = FREQUENCY_PERIOD // timedelta(microseconds=1)
+    period = Window.partitionBy(*pair).orderBy(F.unix_micros("impression_time")).rangeBetween(1 - micros, 0)
+
+    def breaches(batch: DataFrame, batch_id: int) -> DataFrame:
+        (
+            batch.withColumns({"day": F.to_date("impression_time"), "batch_id": F.lit(batch_id)}).hint("rebalance", "day")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(shown_path)
+        )
+        shown = _read(spark, shown_path, SHOWN_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        new = shown.filter(F.col("batch_id") == batch_id)
+        days = {r.day + timedelta(days=d) for r in new.select("day").distinct().collect() for d in (-1, 0, 1)}
+        near = shown.filter(F.col("day").isin(sorted(days))).join(new.select(*pair).distinct(), pair, "left_semi")
+        counted = near.withColumn("n", F.count(F.lit(1)).over(period)).filter(F.col("n") > limit)
+        return counted.groupBy(*pair).agg(F.min("impression_time").alias("first_breach_at"), F.max("n").alias("highest_count"))
+
+    known = distinct_impressions(impressions.filter("user_id IS NOT NULL")).select(*pair, "impression_time")
+    return _start(known, _batch_writer(os.path.join(out_dir, "breaches"), breaches), checkpoint, available_now)
+
+
+def frequency_breaches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each user and campaign above the limit, when it was first passed and the highest count."""
+    found = _read(spark, os.path.join(out_dir, "breaches"), BREACH_SCHEMA)
+    return found.groupBy("campaign_id", "user_id").agg(F.min("first_breach_at").alias("first_breach_at"), F.max("highest_count").alias("highest_count"))

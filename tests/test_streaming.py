@@ -26,6 +26,7 @@ def landing(spark, tmp_path):
 
 
 def start_all(spark, root, out, ck, which):
+    os.makedirs(os.path.join(root, "ad_clicks"), exist_ok=True)
     imp = spark.readStream.schema(ST.schema_of("impressions")).parquet(os.path.join(root, "impressions"))
     clk = spark.readStream.schema(ST.schema_of("ad_clicks")).parquet(os.path.join(root, "ad_clicks"))
     return which(imp, clk, out, ck)
@@ -113,3 +114,21 @@ def test_alerts_need_no_earlier_events(spark, landing, tmp_path):
     assert [r.campaign_id for r in alerts.collect()] == [11]
     shutil.copytree(tmp_path / "aside", os.path.join(out, "spend_events"), dirs_exist_ok=True)
     assert [tuple(r)[:2] for r in ST.budget_alerts(spark, out).collect()] == [(11, datetime(2024, 10, 31, 0, 0))]
+
+
+def test_frequency_breaches_are_corrected_by_late_rows(spark, landing, tmp_path):
+    _, root, imp, _ = landing
+    noon = datetime(2024, 10, 5, 12, tzinfo=timezone.utc)
+    hours = {1: [0, 1, 2, 23, 24, 25], 2: [0, 8, 16, 24], 3: [0, 0, 0, 0], None: [0, 0, 0, 0]}
+    rows = [(user, noon + timedelta(hours=h)) for user, times in hours.items() for h in times]
+    shown = spark.createDataFrame([(i, 10, user, at, None, "mobile") for i, (user, at) in enumerate(rows)], imp.schema)
+    out, ck = str(tmp_path / "f"), str(tmp_path / "fck")
+    found = []
+    # The first impressions of user 1 come last, with a row that had come before.
+    for drop, ids in enumerate(["impression_id >= 3", "impression_id in (1, 2, 3)", "impression_id in (0, 3)"]):
+        land(shown.filter(ids), os.path.join(root, "impressions"), drop)
+        start_all(spark, root, out, ck, lambda i, c, o, k: ST.start_frequency_breaches(i, o, k)).awaitTermination()
+        found.append({r.user_id: (r.first_breach_at, r.highest_count) for r in ST.frequency_breaches(spark, out).collect()})
+    at = lambda h: datetime(2024, 10, 5, 12) + timedelta(hours=h)
+    # Hour 0 is no longer within the 24 hours up to hour 24, so user 2 never has four.
+    assert found == [{3: (at(0), 4)}, {1: (at(24), 4), 3: (at(0), 4)}, {1: (at(23), 4), 3: (at(0), 4)}]
