@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.window import DEFAULT_WINDOW, ReportWindow, in_window
-from adpulse.session import materialize
+from adpulse.session import job_dir
 from adpulse.sources.tables import AdTables
 
 
@@ -33,11 +33,15 @@ def campaign_assisted_clicks(t: AdTables, window: ReportWindow = DEFAULT_WINDOW,
 
     campaigns = t.campaigns.select("campaign_id", "advertiser_id")
     served = t.impressions.where("user_id IS NOT NULL")
-    clicks = materialize(
+    # A stored table has a known size, by which Spark chooses how to filter impressions.
+    clicks_dir = job_dir(t.clicks.sparkSession, "clicks-to-credit")
+    (
         in_window(t.clicks, "click_time", window).select("click_id", "impression_id", F.unix_micros("click_time").alias("at"))
         .join(served.select("impression_id", "user_id", "campaign_id"), "impression_id").dropDuplicates(["click_id"])
         .join(campaigns, "campaign_id").select("campaign_id", "advertiser_id", "user_id", "at", slice_of("at").alias("slice"))
+        .write.parquet(clicks_dir)
     )
+    clicks = t.clicks.sparkSession.read.parquet(clicks_dir)
 
     seen = (
         in_window(served, "impression_time", ReportWindow(window.start - lookback, window.end))
