@@ -101,3 +101,12 @@ def test_short_lines_and_scripts_without_spaces_repeat_too(spark):
     ]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(tuple(r) for r in found.collect()) == [(2, 1), (4, 1), (5, 1), (5, 2)]
+
+
+def test_long_lines_are_compared_by_short_blocks_too(spark):
+    line = random.Random(7).choices([f"word{k}" for k in range(4000)], k=600)
+    other = list(line)
+    other[4::5] = ["new"] * 120
+    rows = [(1, " ".join(line)), (2, " ".join(other))]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(2, 0)]
