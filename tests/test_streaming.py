@@ -132,3 +132,15 @@ def test_frequency_breaches_are_corrected_by_late_rows(spark, landing, tmp_path)
     at = lambda h: datetime(2024, 10, 5, 12) + timedelta(hours=h)
     # Hour 0 is no longer within the 24 hours up to hour 24, so user 2 never has four.
     assert found == [{3: (at(0), 4)}, {1: (at(24), 4), 3: (at(0), 4)}, {1: (at(23), 4), 3: (at(0), 4)}]
+
+
+def test_attribution_keeps_no_second_copy_of_all_event_ids(spark, landing, tmp_path):
+    _, root, imp, clk = landing
+    land(imp.union(imp), os.path.join(root, "impressions"), 1)
+    land(clk.union(clk), os.path.join(root, "ad_clicks"), 1)
+    out, ck = str(tmp_path / "c"), str(tmp_path / "cck")
+    query = start_all(spark, root, out, ck, lambda i, c, o, k: ST.start_click_attribution(c, i, o, k))
+    query.awaitTermination()
+    found = [r.click_id for r in ST.attributed_clicks(spark, out).collect()]
+    assert len(found) == len(set(found)) > 0
+    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if s["operatorName"].startswith("dedupe")) == len(found)
