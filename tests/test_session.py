@@ -1,6 +1,10 @@
-from adpulse.plans import upsert
+from adpulse.plans import quality, upsert
 from tests.fixture_tables import fixture_tables
 
 
 def test_shuffles_of_daily_totals_start_in_many_parts(spark):
     assert ", 400)" in upsert.daily_totals(fixture_tables(spark))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shuffles_of_the_table_profile_start_in_many_parts(spark):
+    assert ", 400)" in quality.table_profile(fixture_tables(spark))._jdf.queryExecution().executedPlan().toString()
