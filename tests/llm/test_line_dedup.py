@@ -89,8 +89,8 @@ def _recall(spark, share):
 
 
 def test_recall_of_edited_lines(spark):
-    assert _recall(spark, 0.1) >= 0.99
-    assert _recall(spark, 0.2) >= 0.9
+    assert _recall(spark, 0.1) == 1
+    assert _recall(spark, 0.2) == 1
 
 
 def test_short_lines_and_scripts_without_spaces_repeat_too(spark):
@@ -110,3 +110,18 @@ def test_long_lines_are_compared_by_short_blocks_too(spark):
     rows = [(1, " ".join(line)), (2, " ".join(other))]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert [tuple(r) for r in found.collect()] == [(2, 0)]
+
+
+def test_alike_lines_always_share_a_key():
+    draw = random.Random(8)
+    words = [f"word{k}" for k in range(30)]
+    for _ in range(4000):
+        line = draw.choices(words, k=draw.choice([4, 5, 6, 9, 10, 15, 29, 30, 100]))
+        other = list(line)
+        for _ in range((len(line) + 1) // 5):
+            at = draw.randrange(len(other))
+            other[at:at + 1] = draw.choice([["new"], [], ["new", other[at]]])
+        _, first, sizes, _, hashes = line_dedup.text_lines(" ".join(line) + "\n" + " ".join(other))
+        if 5 * _edits(line, other) <= max(sizes):
+            keys, counts = line_dedup.line_blocks(hashes, first, sizes)
+            assert line == other or set(keys[:counts[0]].tolist()) & set(keys[counts[0]:].tolist()), (line, other)
