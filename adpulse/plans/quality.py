@@ -168,32 +168,49 @@ def referential_integrity_counts(t: AdTables) -> DataFrame:
     return out
 
 
+def short_value(df: DataFrame, name: str) -> tuple[Column, Column]:
+    """A column's value as a number or else as a text; the other one is NULL."""
+    number, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    kind = df.schema[name].dataType.typeName()
+    if kind in ("long", "integer"):
+        return F.col(name).cast("bigint"), text
+    if kind == "timestamp":
+        return F.unix_micros(name), text
+    return number, F.col(name).cast("string")
+
+
 def table_profile(t: AdTables) -> DataFrame:
-    """Row, NULL and exact distinct counts of every column of the six tables."""
+    """Row, NULL and exact distinct counts of every column of the six tables.
+
+    Each cell becomes a short row with its column's number and its value. These are
+    counted per value, then per column, so a task holds neither whole rows nor all
+    values of a column.
+    """
     parts = []
     for name, df in t.by_name().items():
         df = declared(df, name)
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in df.columns:
-            aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"))
-            aggs.append(F.countDistinct(c).alias(f"d_{c}"))
-        wide = df.agg(*aggs)
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("null_count"),
-                             F.col(f"d_{c}").alias("distinct_count"))
-                    for c in df.columns
-                ]
-            )
-        )
+        cells = []
+        for at, c in enumerate(df.columns):
+            number, text = short_value(df, c)
+            cells.append(F.struct(F.lit(at).alias("at"), number.alias("number"), text.alias("text")))
+        per_value = df.select(F.inline(F.array(*cells))).groupBy("at", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+        # A column of an empty table has no cells, but still a row.
+        columns = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("at"), F.expr("CAST(NULL AS bigint)"), F.expr("CAST(NULL AS string)"), F.lit(0))
+        known = F.col("number").isNotNull() | F.col("text").isNotNull()
         parts.append(
-            wide.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), stacked.alias("s")).select(
-                "table_name",
-                F.col("s.column_name").alias("column_name"),
-                F.col("row_count").cast("bigint").alias("row_count"),
-                F.col("s.null_count").cast("bigint").alias("null_count"),
-                F.col("s.distinct_count").cast("bigint").alias("distinct_count"),
+            per_value.union(columns)
+            .groupBy("at")
+            .agg(
+                F.sum("n").cast("bigint").alias("row_count"),
+                F.sum(F.when(known, 0).otherwise(F.col("n"))).cast("bigint").alias("null_count"),
+                F.count(F.when(known, 1)).alias("distinct_count"),
+            )
+            .select(
+                F.lit(name).alias("table_name"),
+                F.get(F.array(*map(F.lit, df.columns)), F.col("at")).alias("column_name"),
+                "row_count",
+                "null_count",
+                "distinct_count",
             )
         )
     out = parts[0]
