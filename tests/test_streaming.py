@@ -144,3 +144,13 @@ def test_attribution_keeps_no_second_copy_of_all_event_ids(spark, landing, tmp_p
     found = [r.click_id for r in ST.attributed_clicks(spark, out).collect()]
     assert len(found) == len(set(found)) > 0
     assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if s["operatorName"].startswith("dedupe")) == len(found)
+
+
+def test_state_is_written_without_counting_its_rows(spark, landing, tmp_path):
+    _, root, imp, clk = landing
+    land(imp, os.path.join(root, "impressions"), 1)
+    land(clk, os.path.join(root, "ad_clicks"), 1)
+    query = start_all(spark, root, str(tmp_path / "out"), str(tmp_path / "ck"), ST.start_campaign_totals)
+    query.awaitTermination()
+    states = query.recentProgress[0]["stateOperators"]
+    assert len(states) == 3 and all(x["numRowsUpdated"] and not x["numRowsTotal"] for x in states)
