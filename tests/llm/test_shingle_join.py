@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from adpulse.llm import shingle_join
@@ -70,6 +71,8 @@ def test_bitmaps_never_underrate_what_two_sets_share(seed):
     a, b = (shingle_join.shingle_set(" ".join(t)) for t in (text, other))
     bound = shingle_join.overlap_bound(shingle_join.signature(a), shingle_join.signature(b), len(a), len(b))
     assert bound >= len(set(a.tolist()) & set(b.tolist()))
+    differing = np.bitwise_count((shingle_join.parity_sketch(a) ^ shingle_join.parity_sketch(b)).view(np.uint64)).sum()
+    assert differing <= len(set(a.tolist()) ^ set(b.tolist()))
 
 
 def test_sizes_that_can_link_share_a_tile(spark):
