@@ -143,7 +143,7 @@ def test_attribution_keeps_no_second_copy_of_all_event_ids(spark, landing, tmp_p
     query.awaitTermination()
     found = [r.click_id for r in ST.attributed_clicks(spark, out).collect()]
     assert len(found) == len(set(found)) > 0
-    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if s["operatorName"].startswith("dedupe")) == len(found)
+    assert sum(s["numRowsUpdated"] for s in query.lastProgress["stateOperators"] if s["operatorName"].startswith("dedupe")) == len(found)
 
 
 def test_state_is_written_without_counting_its_rows(spark, landing, tmp_path):
@@ -153,4 +153,27 @@ def test_state_is_written_without_counting_its_rows(spark, landing, tmp_path):
     query = start_all(spark, root, str(tmp_path / "out"), str(tmp_path / "ck"), ST.start_campaign_totals)
     query.awaitTermination()
     states = query.recentProgress[0]["stateOperators"]
-    assert len(states) == 3 and all(x["numRowsUpdated"] and not x["numRowsTotal"] for x in states)
+    assert len(states) == 2 and all(x["numRowsUpdated"] and not x["numRowsTotal"] for x in states)
+
+
+def test_each_impression_is_in_state_once(spark, landing, tmp_path):
+    t, root, imp, clk = landing
+    land(imp.union(imp), os.path.join(root, "impressions"), 1)
+    land(clk, os.path.join(root, "ad_clicks"), 1)
+    query = start_all(spark, root, str(tmp_path / "a"), str(tmp_path / "ack"), lambda i, c, o, k: ST.start_budget_alerts(i, c, t.campaigns, o, k))
+    query.awaitTermination()
+    written = sum(state["numRowsUpdated"] for progress in query.recentProgress for state in progress["stateOperators"])
+    ids = imp.select("impression_id").union(clk.select("impression_id")).distinct().count()
+    assert 0 < written <= ids + clk.select("click_id").distinct().count()
+
+
+def test_clicks_before_and_after_their_impression_count_once(spark, landing, tmp_path):
+    _, root, imp, clk = landing
+    out, ck = str(tmp_path / "c"), str(tmp_path / "cck")
+    drops = [("impression_id = 0", "click_id = 1000"), ("impression_id = 100", "click_id = 0"), ("impression_id = 100", "click_id in (1000, 1001)")]
+    for drop, (shown, clicked) in enumerate(drops):
+        land(imp.filter(shown), os.path.join(root, "impressions"), drop)
+        land(clk.filter(clicked), os.path.join(root, "ad_clicks"), drop)
+        start_all(spark, root, out, ck, ST.start_campaign_totals).awaitTermination()
+    of_shown = clk.filter("click_id in (1000, 1001) AND impression_id = 100").select("click_id").distinct().count()
+    assert [(r.impressions, r.clicks) for r in ST.campaign_totals(spark, out).collect()] == [(1, of_shown)]
