@@ -125,3 +125,16 @@ def test_alike_lines_always_share_a_key():
         if 5 * _edits(line, other) <= max(sizes):
             keys, counts = line_dedup.line_blocks(hashes, first, sizes)
             assert line == other or set(keys[:counts[0]].tolist()) & set(keys[counts[0]:].tolist()), (line, other)
+
+
+def test_lines_are_not_found_by_their_common_words():
+    draw = random.Random(9)
+    lines = []
+    for k in range(300):
+        line = draw.choices(["the", "of", "and", "to", "in"], k=20)
+        for at in range(1, 18, 3):
+            line[at] = f"longword{k}x{at}"
+        lines.append(" ".join(line))
+    _, first, sizes, _, hashes = line_dedup.text_lines("\n".join(lines))
+    keys, counts = line_dedup.line_blocks(hashes, first, sizes)
+    assert min(counts) > 0 and len(set(keys.tolist())) == len(keys)
