@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from adpulse.llm import line_dedup
+from adpulse.llm.components import joined_groups
 
 
 def _edits(a, b):
@@ -138,3 +141,47 @@ def test_lines_are_not_found_by_their_common_words():
     _, first, sizes, _, hashes = line_dedup.text_lines("\n".join(lines))
     keys, counts = line_dedup.line_blocks(hashes, first, sizes)
     assert min(counts) > 0 and len(set(keys.tolist())) == len(keys)
+
+
+def test_lines_that_share_a_key_are_all_compared_and_far_ones_make_no_rows(monkeypatch):
+    draw = np.random.default_rng(3)
+    key, node = np.sort(draw.integers(-200, 200, 3000)), draw.integers(0, 500, 3000)
+    size, upper, lower = node * 7919 % 30 + 4, node * 104729 % 4096 - 2048, node * 1299709 % 256
+    columns = [x.astype(np.int64) for x in (key, node, size, upper, lower)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(x[k:k + 97]) for x in columns], list("abcde")) for k in range(0, 3000, 97)]
+    near = {}
+    for k in set(key.tolist()):
+        lines = {n: (s, (u % 2**64) << 64 | low) for n, s, u, low in zip(*(x[key == k].tolist() for x in columns[1:]))}
+        near[k] = {
+            (a, b) for a, (s, x) in lines.items() for b, (t, y) in lines.items()
+            if a < b and 5 * max(abs(s - t), (x & ~y).bit_count(), (y & ~x).bit_count()) <= max(s, t)
+        }
+    for together, most in ((1 << 19, 1 << 26), (50, 1 << 26), (50, 20)):
+        monkeypatch.setattr(line_dedup, "TOGETHER", together)
+        monkeypatch.setattr(line_dedup, "MOST_PAIRS", most)
+        rows = pa.Table.from_batches(line_dedup.compare_at_keys(iter(batches))).to_pylist()
+        pairs = {tuple(sorted((r["a"], r["b"]))) for r in rows if r["key"] is None}
+        later = {r["key"] for r in rows if r["key"] is not None}
+        assert bool(later) == (most == 20)
+        assert set().union(*(x for k, x in near.items() if k not in later)) <= pairs <= set().union(*near.values())
+
+
+def test_groups_left_for_later_are_those_of_comparing_all_pairs(spark, monkeypatch):
+    draw = random.Random(10)
+    words = [f"word{k}" for k in range(60)]
+    rows = []
+    for k in range(150):
+        line = [*words[:30], *draw.choices(words, k=6)]
+        rows.append((k, " ".join(line[draw.randrange(8):])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lines = line_dedup.corpus_lines(docs).select("node", "info").distinct()
+    keys = lines.crossJoin(spark.range(3).select(F.col("id").alias("key"))).withColumn("place", F.lit(0))
+    kinds = line_dedup.corpus_lines(docs).groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    none = spark.createDataFrame([], "node long, component long")
+    groups = joined_groups(none, keys, line_dedup.may_be_alike, lambda pairs: line_dedup.similar_lines(docs, kinds, pairs))
+    first = {r.node: r.first.doc_id for r in kinds.collect()}
+    found = {}
+    for r in groups.collect():
+        found.setdefault(r.component, []).append(first[r.node])
+    assert sorted((k, 0) for group in found.values() for k in sorted(group)[1:]) == _plain(rows)
+    assert len(_plain(rows)) > 5
